@@ -79,3 +79,13 @@ def max_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     rest = [c for c in df.columns if c not in keys]
     best = F.max_by(F.struct(*rest), F.struct(*order)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*")
+
+
+def keep_max(keys: Sequence[str], order: Sequence[Column]) -> Resolver:
+    """Stored and new rows compete; per key the largest ``order`` tuple wins.
+
+    Re-applying the same rows therefore changes nothing.
+    """
+    def resolve(old: DataFrame, new: DataFrame) -> DataFrame:
+        return max_per_key(old.unionByName(new), keys, order)
+    return resolve
