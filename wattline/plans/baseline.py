@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattline.operators.ordered import bucketed_rolling
 from wattline.operators.resample import HOUR_US, fill_next, fill_previous
-from wattline.operators.rolling import named_aggregates as add_named_aggregates
+from wattline.operators.rolling import NAMED_AGGREGATES
 from wattline.operators.tables import newest_wins, upsert
 from wattline.plans.inputs import meter_rows, power_series
 from wattline.session import table_path
@@ -49,8 +50,13 @@ def gap_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def named_aggregates(spark: SparkSession, base: str) -> DataFrame:
-    """The twelve named trailing aggregates of every power series at each reading."""
-    return add_named_aggregates(power_series(spark, base)).drop("value")
+    """The twelve named trailing aggregates of every power series at each reading.
+
+    Windows are evaluated per (series, 30-day bucket) with the bucket before
+    as context, so a long or busy series is spread over many tasks.
+    """
+    specs = [(n, s, "value", size) for n, s, size in NAMED_AGGREGATES]
+    return bucketed_rolling(power_series(spark, base), "sensor_id", "ts", specs).drop("value")
 
 
 def _forecast_grid(series: DataFrame, as_of, history: dt.timedelta | None,
