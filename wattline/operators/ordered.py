@@ -75,3 +75,21 @@ def bucketed_rolling(df: DataFrame, key: str, ts: str,
         cols.append(stat(statistic, col, w).alias(name))
     rolled = exploded.select("*", *cols)
     return rolled.where(F.col("_home") == F.col("_bucket")).drop("_home", "_bucket")
+
+
+def values_at_offsets(df: DataFrame, key: str, pos: str, lags: dict[str, set[int]]) -> DataFrame:
+    """Add ``<col>_<m>`` for every column and offset in ``lags`` with one shuffle.
+
+    Each row is sent to the positions that read it (``pos + m``); one
+    aggregation per (key, position) gathers all lagged values, and one join
+    attaches them.
+    """
+    cols = sorted(lags)
+    offsets = sorted({m for ms in lags.values() for m in ms})
+    sent = df.select(key, F.explode(F.array(*[
+        F.struct((F.col(pos) + m).alias(pos), F.lit(m).alias("_m")) for m in offsets])).alias("_x"),
+        *cols).select(key, "_x.*", *cols)
+    gathered = sent.groupBy(key, pos).agg(*[
+        F.max(F.when(F.col("_m") == m, F.col(c))).alias(f"{c}_{m}")
+        for c in cols for m in sorted(lags[c])])
+    return df.join(gathered, [key, pos], "left")

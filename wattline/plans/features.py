@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators.ordered import bucketed_rolling, number_rows, value_at_offset
+from wattline.operators.ordered import bucketed_rolling, number_rows, values_at_offsets
 from wattline.plans.phasor import MSG_BUCKET, TIME_BUCKET_S, decimated_samples, ema, parsed
 
 
@@ -86,12 +86,10 @@ def feature_vectors(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     s = decimated_samples(rows, spec.unit).select("node_id", "msg_id", "event_ts", "psp_v", "f1")
     s = number_rows(s, "node_id", ["msg_id"], F.floor(F.col("msg_id") / MSG_BUCKET), "p")
     windows = [(n, st, c, size) for n, (st, c, size) in spec.windows.items()]
-    s = bucketed_rolling(s, "node_id", "event_ts", windows, TIME_BUCKET_S)
+    s = bucketed_rolling(s, "node_id", "event_ts", windows, TIME_BUCKET_S).checkpoint(eager=True)
     if any(f[1] == "ema60s" for f in spec.now):
         s = ema(s, "node_id", "event_ts", "psp_v", 60.0).withColumnRenamed("ema", "ema60s")
-    for name, lags in _needed_lags(spec).items():
-        for m in sorted(lags):
-            s = value_at_offset(s, "node_id", "p", [name], m, f"_{m}")
+    s = values_at_offsets(s, "node_id", "p", _needed_lags(spec))
 
     def lagged(name: str, m: int):
         return F.col(name) if m == 0 else F.col(f"{name}_{m}")

@@ -138,10 +138,20 @@ def reading_completeness(spark: SparkSession, base: str) -> DataFrame:
     records = raw.groupBy("node_id", "seq").agg(
         F.count(F.lit(1)).alias("copies"), F.first("stamp").alias("stamp"),
         F.first(nulls).alias("nulls"))
-    later = Window.partitionBy("node_id").orderBy("stamp").rangeBetween(
-        86400, Window.unboundedFollowing)
-    bounds = (records.groupBy("node_id", "stamp").agg(F.max("seq").alias("max_seq"))
-              .select("node_id", "stamp", F.max("max_seq").over(later).alias("later_max")))
+    # Suffix maximum of seq over stamps >= s + 24 h, as a running maximum in
+    # descending stamp order read at probe rows placed at s + 24 h (after
+    # the real rows of an equal stamp).  Linear in the node's stamps.
+    per_stamp_max = records.groupBy("node_id", "stamp").agg(F.max("seq").alias("max_seq"))
+    probes = per_stamp_max.select("node_id", (F.col("stamp") + 86400).alias("at"),
+                                  F.lit(None).cast("long").alias("max_seq"),
+                                  F.lit(1).alias("probe"), "stamp")
+    real = per_stamp_max.select("node_id", F.col("stamp").alias("at"), "max_seq",
+                                F.lit(0).alias("probe"), "stamp")
+    desc = Window.partitionBy("node_id").orderBy(F.col("at").desc(), "probe").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    bounds = (real.unionByName(probes)
+              .withColumn("later_max", F.max("max_seq").over(desc))
+              .where("probe = 1").select("node_id", "stamp", "later_max"))
     flagged = records.join(bounds, ["node_id", "stamp"])
     per_stamp = flagged.groupBy("node_id", "stamp").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("seqs"),

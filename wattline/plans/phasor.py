@@ -145,7 +145,8 @@ def ema(series: DataFrame, key: str, ts: str, x: str, tau_s: float,
     t = F.unix_micros(F.col(ts))
     numbered = number_rows(series, key, [ts], F.floor(t / block_us), "_p")
     numbered = numbered.withColumn("_t", t)
-    with_prev = value_at_offset(numbered, key, "_p", ["_t", x], 1, "_prev")
+    # Used by four branches below: compute it once.
+    with_prev = value_at_offset(numbered, key, "_p", ["_t", x], 1, "_prev").checkpoint(eager=True)
     # Start of each key: first time, end of warm-up and the mean up to it.
     first = with_prev.groupBy(key).agg(F.min("_t").alias("_t0"))
     start = (with_prev.join(first, key)
@@ -212,6 +213,7 @@ def lag_diff_features(spark: SparkSession, base: str, k: int = 0, n: int = 50) -
         "node_id", "event_ts", "msg_id", F.col("mean_psp_v_1s").alias("x"))
     numbered = number_rows(agg, "node_id", ["event_ts", "msg_id"],
                            F.floor(F.unix_seconds("event_ts") / TIME_BUCKET_S), "_p")
+    numbered = numbered.checkpoint(eager=True)
     with_k = value_at_offset(numbered, "node_id", "_p", ["x"], k, "_k") if k else \
         numbered.withColumn("x_k", F.col("x"))
     with_kn = value_at_offset(with_k, "node_id", "_p", ["x"], k + n, "_kn")
