@@ -32,6 +32,9 @@ class FeatureSpec:
     now: list
     offsets: list
     at_offset: list
+    horizon: int = 0
+    target_s: int = 1
+    baseline_s: int = 5
 
 
 # Features are ("x", name) for a window value, or ("diff", name, n).
@@ -42,21 +45,21 @@ FEATURE_SPECS = [
                  "lo5s": ("min", "psp_v", 5), "hi5s": ("max", "psp_v", 5)},
                 [("x", "m5s"), ("x", "ema60s"), ("x", "fv5s"), ("x", "v5s"), ("x", "lo5s"),
                  ("x", "hi5s"), ("diff", "m1s", 50), ("diff", "m1s", 250)],
-                [50, 100, 150, 200], [("diff", "m1s", 50)]),
+                [50, 100, 150, 200], [("diff", "m1s", 50)], 250, 1, 5),
     FeatureSpec("1min", 50, 10, 310,
                 {"m1m": ("mean", "psp_v", 60), "m5m": ("mean", "psp_v", 300),
                  "fv1m": ("var", "f1", 60), "v1m": ("var", "psp_v", 60),
                  "lo1m": ("min", "psp_v", 60), "hi1m": ("max", "psp_v", 60)},
                 [("x", "m1m"), ("x", "m5m"), ("x", "fv1m"), ("x", "v1m"), ("x", "lo1m"),
                  ("x", "hi1m"), ("diff", "m1m", 60), ("diff", "m5m", 300)],
-                [60, 120, 180, 240], [("x", "m1m"), ("diff", "m1m", 60)]),
+                [60, 120, 180, 240], [("x", "m1m"), ("diff", "m1m", 60)], 60, 1, 60),
     FeatureSpec("5min", 50, 10, 1510,
                 {"m5m": ("mean", "psp_v", 300), "m15m": ("mean", "psp_v", 900),
                  "fv5m": ("var", "f1", 300), "v5m": ("var", "psp_v", 300),
                  "lo5m": ("min", "psp_v", 300), "hi5m": ("max", "psp_v", 300)},
                 [("x", "m5m"), ("x", "m15m"), ("x", "fv5m"), ("x", "v5m"), ("x", "lo5m"),
                  ("x", "hi5m"), ("diff", "m5m", 60), ("diff", "m15m", 300)],
-                [300, 600, 900, 1200], [("x", "m5m"), ("diff", "m5m", 300)]),
+                [300, 600, 900, 1200], [("x", "m5m"), ("diff", "m5m", 300)], 300, 5, 300),
     FeatureSpec("15min", 50, 10, 4510,
                 {"m5m": ("mean", "psp_v", 300), "m15m": ("mean", "psp_v", 900),
                  "m1h": ("mean", "psp_v", 3600), "fv15m": ("var", "f1", 900),
@@ -64,7 +67,7 @@ FEATURE_SPECS = [
                  "hi15m": ("max", "psp_v", 900)},
                 [("x", "m5m"), ("x", "m15m"), ("x", "m1h"), ("x", "fv15m"), ("x", "v15m"),
                  ("x", "lo15m"), ("x", "hi15m"), ("diff", "m15m", 90), ("diff", "m1h", 3600)],
-                [900, 1800, 2700, 3600], [("x", "m15m"), ("diff", "m15m", 900)]),
+                [900, 1800, 2700, 3600], [("x", "m15m"), ("diff", "m15m", 900)], 900, 5, 900),
 ]
 
 
@@ -86,6 +89,8 @@ def feature_vectors(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     s = decimated_samples(rows, spec.unit).select("node_id", "msg_id", "event_ts", "psp_v", "f1")
     s = number_rows(s, "node_id", ["msg_id"], F.floor(F.col("msg_id") / MSG_BUCKET), "p")
     windows = [(n, st, c, size) for n, (st, c, size) in spec.windows.items()]
+    windows += [("_target", "mean", "psp_v", spec.target_s),
+                ("_baseline", "mean", "psp_v", spec.baseline_s)]
     s = bucketed_rolling(s, "node_id", "event_ts", windows, TIME_BUCKET_S).checkpoint(eager=True)
     if any(f[1] == "ema60s" for f in spec.now):
         s = ema(s, "node_id", "event_ts", "psp_v", 60.0).withColumnRenamed("ema", "ema60s")
@@ -103,13 +108,24 @@ def feature_vectors(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     parts += [value(f, o) for o in spec.offsets for f in spec.at_offset]
     emit = (F.col("p") + 1 >= spec.buffer) & (F.col("p") % spec.frequency == 0)
     return s.where(emit).select("node_id", F.lit(spec.name).alias("preset"), "event_ts", "p",
-                                F.array(*parts).alias("features"))
+                                F.array(*parts).alias("features"),
+                                F.col("_target").alias("target"),
+                                F.col("_baseline").alias("baseline"))
 
 
 def stream_features(spark: SparkSession, base: str) -> DataFrame:
     """Feature vectors of every node and preset over the whole feed."""
     rows = parsed(spark, base)
     out = None
+    for spec in FEATURE_SPECS:
+        one = feature_vectors(rows, spec)
+        out = one if out is None else out.unionByName(one)
+    return out.withColumnRenamed("p", "pos").drop("target", "baseline")
+
+
+def all_feature_vectors(rows: DataFrame) -> DataFrame:
+    """Feature vectors with the current target and baseline value, all presets."""
+    out = None
     for spec in FEATURE_SPECS:
         one = feature_vectors(rows, spec)
         out = one if out is None else out.unionByName(one)

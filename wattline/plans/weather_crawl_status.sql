@@ -2,8 +2,9 @@
 -- order of place, the last attempt and the last successful fetch.
 WITH f AS (
   SELECT source_id, place, fetch_id, fetched_at,
-         coalesce(http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
-                  AND json_extract(body, '$.error') IS NULL, false) AS ok
+         coalesce(http_status = 200 AND CASE WHEN json_valid(body)
+                  THEN json_type(body) = 'OBJECT' AND json_extract(body, '$.error') IS NULL
+                  ELSE false END, false) AS ok
   FROM weather_fetches
 ), latest AS (
   SELECT * FROM (
