@@ -241,3 +241,28 @@ def test_upserts_are_idempotent(spark, tmp_path_factory):
             upsert(spark, new, path, "day", resolve)
         got = {r.k: r.v for r in spark.read.parquet(path).collect()}
         assert got == {"a": want, "b": 5.0}
+
+
+def test_fetch_retries_and_reads_payloads(spark):
+    from wattline.sources.remote import fetch_intervals, read_payloads
+
+    # A made-up service: node "n-bad" always errors, "n-flaky" succeeds on the third call.
+    calls = {}
+
+    def fetch(node, start, end):
+        calls[node] = calls.get(node, 0) + 1
+        if node == "n-bad":
+            return 500, "<html>down</html>"
+        if node == "n-flaky" and calls[node] < 3:
+            return 200, '{"error": "busy"}'
+        return 200, '{"query_result": [{"node_id": "%s", "stamp": 60, "pc": 1.5}]}' % node
+
+    reqs = spark.createDataFrame([(n, T0, hours(48)) for n in ("n-ok", "n-bad", "n-flaky")],
+                                 "node_id string, start timestamp, end timestamp")
+    got = {r.node_id: r for r in fetch_intervals(reqs, fetch, tries=4, partitions=1).collect()}
+    assert (got["n-ok"].ok, got["n-ok"].attempts) == (True, 1)
+    assert (got["n-bad"].ok, got["n-bad"].attempts, got["n-bad"].status) == (False, 4, 500)
+    assert (got["n-flaky"].ok, got["n-flaky"].attempts) == (True, 3)
+    fetched = fetch_intervals(reqs, fetch, tries=4, partitions=1)
+    rows = read_payloads(fetched, "node_id string, stamp long, pc double").collect()
+    assert sorted(r.node_id for r in rows) == ["n-flaky", "n-ok"]
