@@ -94,19 +94,23 @@ def forecast_stream(features: DataFrame, weights: DataFrame) -> DataFrame:
         forecast_step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def replay_in_order(df: DataFrame, order_ts: str, folder: str, chunk_hours: int = 6) -> int:
+def replay_in_order(df: DataFrame, order_ts: str, folder: str, chunk_hours: int = 6,
+                    keys: tuple[str, ...] = ("node_id", "preset")) -> int:
     """Land a computed history as time-ordered chunks for the streaming form.
 
     Chunks are written one after another (oldest first), so a file stream
     reading the folder oldest-first replays the history in time order and
     the stateful operators keep only their bounded state between chunks.
+    Within a chunk each key's rows go to exactly one file, so the order in
+    which a chunk's files are read cannot reorder a key's rows.
     Returns the number of chunks written.
     """
     chunk = F.floor(F.unix_seconds(order_ts) / (chunk_hours * 3600)).cast("long")
     staged = df.withColumn("_chunk", chunk).checkpoint(eager=True)
     chunks = [r[0] for r in staged.select("_chunk").distinct().orderBy("_chunk").collect()]
     for c in chunks:
-        staged.where(F.col("_chunk") == c).drop("_chunk").write.mode("append").parquet(folder)
+        (staged.where(F.col("_chunk") == c).drop("_chunk").repartition(*keys)
+         .write.mode("append").parquet(folder))
     return len(chunks)
 
 
