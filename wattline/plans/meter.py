@@ -87,11 +87,12 @@ def readings_time_slice(spark: SparkSession, base: str, as_of=None,
     return rows.where(in_window).select("sensor_id", "ts", "value")
 
 
-def busiest_street(sites: DataFrame):
-    """The street with the most registered nodes (ties: first by name), as a scalar Column."""
+def busiest_street(sites: DataFrame, readings: DataFrame):
+    """The street with the most readings (ties: first by name), as a scalar Column."""
+    per_node = readings.groupBy("node_id").agg(F.count(F.lit(1)).alias("n"))
     key = F.lower(F.trim(F.col("street")))
-    counts = (sites.where(F.col("street").isNotNull()).groupBy(key.alias("street"))
-              .agg(F.count_distinct("node_id").alias("n")))
+    counts = (sites.where(F.col("street").isNotNull()).join(per_node, "node_id")
+              .groupBy(key.alias("street")).agg(F.sum("n").alias("n")))
     return counts.orderBy(F.col("n").desc(), "street").limit(1).select("street").scalar()
 
 
@@ -99,15 +100,16 @@ def select_street_nodes(spark: SparkSession, base: str, street: str | None = Non
                         skip: int = 0) -> DataFrame:
     """Merged readings (pc, v1) of the nodes on one street, skipping its first ``skip`` nodes.
 
-    Without a street, the street with the most registered nodes is taken.
+    Without a street, the street whose nodes sent the most readings is taken.
     """
     sites = registry(spark, base)
-    wanted = F.lit(street.strip().lower()) if street is not None else busiest_street(sites)
+    raw = read_table(spark, base, "meter_readings")
+    wanted = (F.lit(street.strip().lower()) if street is not None
+              else busiest_street(sites, raw.select("node_id")))
     nodes = sites.where(F.lower(F.trim(F.col("street"))) == wanted).select("node_id")
     if skip:
         nodes = nodes.orderBy("node_id").offset(skip)
-    merged = merge_readings(read_table(spark, base, "meter_readings").select(
-        "seq", "node_id", "stamp", "pc", "v1"))
+    merged = merge_readings(raw.select("seq", "node_id", "stamp", "pc", "v1"))
     return merged.join(nodes, "node_id", "left_semi").select("node_id", "stamp", "pc", "v1")
 
 
