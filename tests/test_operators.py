@@ -266,3 +266,23 @@ def test_fetch_retries_and_reads_payloads(spark):
     fetched = fetch_intervals(reqs, fetch, tries=4, partitions=1)
     rows = read_payloads(fetched, "node_id string, stamp long, pc double").collect()
     assert sorted(r.node_id for r in rows) == ["n-flaky", "n-ok"]
+
+
+def test_envelopes_keep_every_measurement(spark, sf001):
+    import json
+
+    from wattline.plans import meter
+    from wattline.plans.inputs import meter_rows
+
+    packets = meter.pack_envelopes(spark, sf001).collect()
+    assert all(p.n_records <= 25 for p in packets)
+    seen = []
+    for p in packets:
+        env = json.loads(p.envelope)
+        assert len(env) == 1 and env[0]["node"]["id"] == p.node_id
+        ms = env[0]["node"]["measurements"]
+        assert len(ms) == p.n_measurements
+        assert [(m["timestamp"], m["sensorid"]) for m in ms] == sorted(
+            (m["timestamp"], m["sensorid"]) for m in ms)
+        seen += [(m["sensorid"], m["timestamp"]) for m in ms]
+    assert len(seen) == len(set(seen)) == meter_rows(spark, sf001).count()
