@@ -85,8 +85,8 @@ def test_trailing_windows(spark, bucketed):
     out = (bucketed_rolling(df, "k", "ts", specs, bucket_s=3) if bucketed
            else rolling_columns(df, "k", specs))
     rows = out.orderBy("ts").collect()
-    assert [r["mean"] for r in rows] == [1, 2, 3, 7]
-    assert [r["var"] for r in rows] == [0, 2, 4, 8]
+    assert [r["mean"] for r in rows] == pytest.approx([1, 2, 3, 7], rel=1e-12)
+    assert [r["var"] for r in rows] == pytest.approx([0, 2, 4, 8], rel=1e-12)
     assert [r["min"] for r in rows] == [1, 1, 1, 5]
     assert [r["max"] for r in rows] == [1, 3, 5, 9]
 

@@ -58,6 +58,12 @@ def bucketed_rolling(df: DataFrame, key: str, ts: str,
 
     ``specs`` are ``(name, statistic, column, size_seconds)``.  Buckets are at
     least as long as the widest window, so one bucket of context suffices.
+
+    Counts, means and variances are differences of running sums: Spark
+    evaluates a frame that starts at the partition's first row and ends at a
+    fixed offset incrementally, so the cost per row does not grow with the
+    window.  Values are centred on the bucket mean first, which keeps the
+    variance free of cancellation.  Minima and maxima use sliding frames.
     """
     widest = max(size for _, _, _, size in specs)
     bucket_us = int(max(bucket_s or 0, widest, 1) * SECOND_US)
@@ -67,14 +73,50 @@ def bucketed_rolling(df: DataFrame, key: str, ts: str,
     # A row near the end of its bucket is also context for the next bucket.
     spill = (t - home * bucket_us) >= (bucket_us - widest_us)
     targets = F.when(spill, F.array(home, home + 1)).otherwise(F.array(home))
-    exploded = df.select("*", home.alias("_home"), F.explode(targets).alias("_bucket"))
+    exploded = df.select("*", home.alias("_home"), F.explode(targets).alias("_bucket"),
+                         t.alias("_us"))
+    part = Window.partitionBy(key, "_bucket")
+    order = part.orderBy("_us")
+    centred = {}
+    for _, statistic, col, _ in specs:
+        if statistic in ("mean", "var") and col not in centred:
+            centred[col] = f"_c_{col}"
+            exploded = exploded.withColumn(centred[col], F.avg(col).over(part))
+
+    def window_sums(col: str, size_us: int, power: int):
+        """Sum of (x - centre)^power, or the count for power 0, over [t - size, t]."""
+        if power == 0:
+            x = F.col(col).isNotNull().cast("long")
+        else:
+            x = F.pow(F.col(col) - F.col(centred[col]), power) if power > 1 else \
+                F.col(col) - F.col(centred[col])
+        upto = F.coalesce(F.sum(x).over(order.rangeBetween(Window.unboundedPreceding, 0)),
+                          F.lit(0))
+        before = F.coalesce(F.sum(x).over(order.rangeBetween(Window.unboundedPreceding,
+                                                             -(size_us + 1))), F.lit(0))
+        return upto - before
+
     cols = []
     for name, statistic, col, size in specs:
-        w = (Window.partitionBy(key, "_bucket").orderBy(F.unix_micros(F.col(ts)))
-             .rangeBetween(-int(round(size * SECOND_US)), 0))
-        cols.append(stat(statistic, col, w).alias(name))
+        size_us = int(round(size * SECOND_US))
+        if statistic in ("min", "max"):
+            cols.append(stat(statistic, col, order.rangeBetween(-size_us, 0)).alias(name))
+            continue
+        n = window_sums(col, size_us, 0)
+        if statistic == "count":
+            cols.append(n.alias(name))
+            continue
+        s1 = window_sums(col, size_us, 1)
+        if statistic == "mean":
+            cols.append(F.when(n > 0, F.col(centred[col]) + s1 / n).alias(name))
+            continue
+        s2 = window_sums(col, size_us, 2)
+        var = F.when(n == 1, F.lit(0.0)).when(
+            n > 1, F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1)))
+        cols.append(var.alias(name))
     rolled = exploded.select("*", *cols)
-    return rolled.where(F.col("_home") == F.col("_bucket")).drop("_home", "_bucket")
+    return rolled.where(F.col("_home") == F.col("_bucket")).drop(
+        "_home", "_bucket", "_us", *centred.values())
 
 
 def values_at_offsets(df: DataFrame, key: str, pos: str, lags: dict[str, set[int]]) -> DataFrame:
