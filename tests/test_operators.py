@@ -286,3 +286,29 @@ def test_envelopes_keep_every_measurement(spark, sf001):
             (m["timestamp"], m["sensorid"]) for m in ms)
         seen += [(m["sensorid"], m["timestamp"]) for m in ms]
     assert len(seen) == len(set(seen)) == meter_rows(spark, sf001).count()
+
+
+def test_context_files_and_series_scan(spark, tmp_path_factory):
+    from wattline.sources.files import (read_calendar_csv, read_holiday_list, read_site_export,
+                                        read_site_registry_json, scan_series, write_dataset)
+
+    base = tmp_path_factory.mktemp("files")
+    # Made-up site rows, holidays and registry entries.
+    (base / "sites.csv").write_text("NodeId;LNodeId;XDbId;XPos;YPos\n2340;L1;X1;396849,7636;90849,09447\n")
+    (base / "holidays.txt").write_text("2015-02-08\n\n2015-12-25\n")
+    (base / "nodes.json").write_text('[{"id": "000002340", "lng": 45.95406, "lat": 13.66457}]')
+    (base / "cal.csv").write_text("holiday;timestamp;weekEnd\n0;2015-02-07 00:00:00;1;\n")
+    sites = read_site_export(spark, str(base / "sites.csv")).collect()
+    assert sites[0].xpos == "396849,7636" and sites[0].street is None
+    assert [r.day for r in read_holiday_list(spark, str(base / "holidays.txt")).collect()] == [
+        dt.date(2015, 2, 8), dt.date(2015, 12, 25)]
+    reg = read_site_registry_json(spark, str(base / "nodes.json")).first()
+    assert (reg.lat, reg.lng) == (45.95406, 13.66457)
+    cal = read_calendar_csv(spark, str(base / "cal.csv")).first()
+    assert (cal.holiday, cal.weekEnd) == (0, 1)
+    rows = spark.createDataFrame(
+        [(s, hours(h), float(h), hours(h).date()) for s in ("a", "b") for h in range(0, 72, 12)],
+        "sensor_id string, ts timestamp, value double, day date")
+    write_dataset(rows.repartition(1), str(base / "m"), "parquet")
+    got = scan_series(spark, str(base / "m"), ["a"], hours(12), hours(48)).orderBy("ts").collect()
+    assert [r.value for r in got] == [12.0, 24.0, 36.0]
