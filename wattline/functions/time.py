@@ -10,9 +10,6 @@ GPS_EPOCH_MS = 315964800000
 WEEK_MS = 604800000
 REPORT_MS = 20  # a phasor unit reports 50 times per second
 
-HOUR_S = 3600
-DAY_S = 86400
-
 
 def gps_time(week: Column, second: Column, report: Column) -> Column:
     """Event time of a phasor report, without leap-second correction."""
@@ -21,30 +18,6 @@ def gps_time(week: Column, second: Column, report: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def epoch_s(ts: Column) -> Column:
-    """Whole epoch seconds, rounded down."""
-    return F.unix_seconds(ts)
-
-
-def epoch_us(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
-def hour_floor(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
-
-
-def hour_ceil(ts: Column) -> Column:
-    """The first whole hour at or after ts."""
-    floor = F.date_trunc("hour", ts)
-    return F.when(floor == ts, floor).otherwise(floor + F.expr("INTERVAL 1 HOUR"))
-
-
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text in UTC with a ``Z`` suffix and milliseconds."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-
-
-def monday0_weekday(ts_or_date: Column) -> Column:
-    """Day of week with Monday 0 and Sunday 6."""
-    return F.weekday(ts_or_date)

@@ -66,45 +66,5 @@ def merge_partial_readings(readings: DataFrame,
                         *[merged_value(c) for c in channels])
 
 
-def merge_state_long(readings: DataFrame,
-                     channels: Sequence[str] | None = None) -> DataFrame:
-    """Per ``(node_id, stamp, channel)`` merge state, one row per channel.
-
-    Columns: node_id, stamp, channel, best_seq, best_value, has_zero.  Channels
-    that are null in every record give no row.
-    """
-    channels = list(channels or channel_columns(readings))
-    state = readings.groupBy("node_id", "stamp").agg(*merge_state_aggs(channels))
-    per_channel = F.array(*[
-        F.struct(F.lit(c).alias("channel"),
-                 F.col(f"{c}__seq").alias("best_seq"),
-                 F.col(f"{c}__val").alias("best_value"),
-                 F.col(f"{c}__zero").alias("has_zero"))
-        for c in channels])
-    return (state.select("node_id", "stamp", F.inline(per_channel))
-            .where(F.col("best_value").isNotNull() | F.col("has_zero")))
-
-
-def combine_merge_states(left: DataFrame, right: DataFrame,
-                         keys: Sequence[str]) -> DataFrame:
-    """Fold two merge-state frames keyed by ``keys`` into one."""
-    union = left.select(*keys, "best_seq", "best_value", "has_zero").unionByName(
-        right.select(*keys, "best_seq", "best_value", "has_zero"))
-    return union.groupBy(*keys).agg(
-        F.min("best_seq").alias("best_seq"),
-        F.min_by("best_value", "best_seq").alias("best_value"),
-        F.bool_or("has_zero").alias("has_zero"))
-
-
 def state_value(best_value: Column, has_zero: Column) -> Column:
     return F.coalesce(best_value, F.when(has_zero, F.lit(0.0)))
-
-
-def melt_wide(merged: DataFrame, channels: Sequence[str], keep_nulls: bool) -> DataFrame:
-    """Wide merged readings to ``(node_id, stamp, channel, value)`` rows.
-
-    ``keep_nulls`` keeps a row for every channel of every reading (the per-phase
-    feed does this); otherwise only channels holding a value give rows.
-    """
-    long = merged.unpivot(["node_id", "stamp"], list(channels), "channel", "value")
-    return long if keep_nulls else long.where(F.col("value").isNotNull())

@@ -55,17 +55,6 @@ def rolling_columns(df: DataFrame, key, specs: Sequence[tuple[str, str, str, flo
     return df.select("*", *cols)
 
 
-def named_aggregates(df: DataFrame, key: str = "sensor_id", value: str = "value",
-                     ts: str = "ts") -> DataFrame:
-    return rolling_columns(df, key, [(n, s, value, size) for n, s, size in NAMED_AGGREGATES], ts)
-
-
-def lag_diff(x: Column, k: int, n: int, w) -> tuple[Column, Column]:
-    """``x`` k samples back, and (k + n samples back) minus (k back): older minus newer."""
-    lag_k = F.lag(x, k).over(w) if k else x
-    return lag_k, F.lag(x, k + n).over(w) - lag_k
-
-
 def rolling_mse(err: Column, n: int, w) -> Column:
     """Mean of squared errors over the current and previous ``n`` rows."""
     return F.avg(err * err).over(w.rowsBetween(-n, 0))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.operators.ordered import bucketed_rolling, number_rows, value_at_offset
-from wattline.operators.tables import max_per_key
 from wattline.sources.phasor import PHASOR_CHANNELS, node_of_topic, parse_messages, with_payload
 from wattline.sources.tables import read_table
 
@@ -285,5 +284,3 @@ def latest_weights(weights: DataFrame) -> DataFrame:
 def latest_model_weights(spark: SparkSession, base: str) -> DataFrame:
     return latest_weights(read_table(spark, base, "model_weights"))
 
-
-__all__ = ["max_per_key"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 UTC_CONF = "spark.sql.session.timeZone"
@@ -64,5 +62,4 @@ def table_path(spark: SparkSession, name: str, path: str | None = None,
     if namespace:
         parts.append(namespace)
     parts.append(name)
-    return os.path.join(*parts) if not parts[0].startswith(("hdfs:", "s3", "gs:", "abfs")) \
-        else "/".join(parts)
+    return "/".join(parts)
