@@ -88,6 +88,15 @@ def feature_vectors(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """node_id, preset, event_ts, pos and the ordered feature array of one preset."""
     s = decimated_samples(rows, spec.unit).select("node_id", "msg_id", "event_ts", "psp_v", "f1")
     s = number_rows(s, "node_id", ["msg_id"], F.floor(F.col("msg_id") / MSG_BUCKET), "p")
+    return vectors_from_samples(s, spec)
+
+
+def max_lag(spec: FeatureSpec) -> int:
+    return max((m for ms in _needed_lags(spec).values() for m in ms), default=0)
+
+
+def vectors_from_samples(s: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Feature vectors from numbered samples (node_id, msg_id, event_ts, psp_v, f1, p)."""
     windows = [(n, st, c, size) for n, (st, c, size) in spec.windows.items()]
     windows += [("_target", "mean", "psp_v", spec.target_s),
                 ("_baseline", "mean", "psp_v", spec.baseline_s)]
