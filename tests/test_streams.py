@@ -29,7 +29,7 @@ def _vectors(spark, n=60, d=12, seed=5):
                                        "baseline double"), rows
 
 
-def _reference(rows, init):
+def _sequential_model(rows, init):
     """Sequential predict-then-learn over the steps, as the live model runs."""
     steps, keep = STEPS["5s"], ERROR_ROWS["5s"]
     w, p = np.asarray(init, float), np.eye(len(init))
@@ -68,7 +68,7 @@ def test_forecaster_matches_sequential_model_under_any_split(spark):
     weights = spark.createDataFrame([("node-a", "5s", init, True)],
                                     "node_id string, preset string, weights array<double>, "
                                     "valid boolean")
-    want = pd.DataFrame(_reference(rows, init), columns=["issued_ts", "method", "value", "mse"])
+    want = pd.DataFrame(_sequential_model(rows, init), columns=["issued_ts", "method", "value", "mse"])
     want["issued_ts"] = pd.to_datetime(want["issued_ts"]).dt.tz_convert("UTC").dt.tz_localize(None)
     for chunk_hours in (1, 24):
         got = _run(spark, vectors, weights, chunk_hours)
