@@ -12,7 +12,8 @@ import pandas as pd
 
 from wattline.operators.rls import rls_step
 from wattline.streaming.common import landing_stream
-from wattline.streaming.forecast import ERROR_ROWS, STEPS, forecast_stream, replay_in_order
+from wattline.streaming.forecast import (ERROR_ROWS, STEPS, forecast_stream, model_snapshots,
+                                         replay_in_order)
 
 T0 = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
 
@@ -59,7 +60,10 @@ def _run(spark, vectors, weights, chunk_hours):
          .option("path", f"{run}/out").option("checkpointLocation", f"{run}/ckpt")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/out").toPandas()
+    out = spark.read.parquet(f"{run}/out")
+    snaps = model_snapshots(out).toPandas()
+    assert len(snaps) >= 1 and len(snaps.weights.iloc[0]) == 12
+    return out.where("kind = 'forecast'").toPandas()
 
 
 def test_forecaster_matches_sequential_model_under_any_split(spark):

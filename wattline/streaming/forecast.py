@@ -31,8 +31,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wattline.operators.rls import rls_step
 from wattline.plans.features import FEATURE_SPECS
 
-OUTPUT_SCHEMA = ("node_id string, preset string, method string, issued_ts timestamp, "
-                 "target_ts timestamp, value double, actual double, mse double, rmse double")
+FORECAST_COLUMNS = ["node_id", "preset", "method", "issued_ts", "target_ts", "value", "actual",
+                    "mse", "rmse"]
+OUTPUT_SCHEMA = ("kind string, node_id string, preset string, method string, issued_ts timestamp, "
+                 "target_ts timestamp, value double, actual double, mse double, rmse double, "
+                 "rows_seen long, weights array<double>")
 STATE_SCHEMA = "blob string"
 
 # Steps between issue and maturity, and the error window, per preset.
@@ -46,7 +49,7 @@ def _load(state: GroupState, init, d: int) -> dict:
         return json.loads(state.get[0])
     w = np.asarray(init, dtype=float) if init is not None and len(init) == d else np.zeros(d)
     return {"w": w.tolist(), "p": np.eye(d).ravel().tolist(), "pending": [],
-            "err": {"ma": [], "lr": []}}
+            "err": {"ma": [], "lr": []}, "learned": 0}
 
 
 def forecast_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -74,14 +77,18 @@ def forecast_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
                 del errs[:-keep]
                 mse = float(np.mean(errs))
             value = float(row.baseline) if method == "ma" else pred_lr
-            out.append((node, preset, method, issued, issued + ahead, value, y, mse,
-                        None if mse is None else float(np.sqrt(mse))))
+            out.append(("forecast", node, preset, method, issued, issued + ahead, value, y, mse,
+                        None if mse is None else float(np.sqrt(mse)), None, None))
         if matured is not None:
             _, w, p = rls_step(w, p, np.asarray(matured["x"]), y)
+            st["learned"] = st.get("learned", 0) + 1
     st["w"], st["p"] = w.tolist(), p.ravel().tolist()
     state.update((json.dumps(st),))
-    yield pd.DataFrame(out, columns=["node_id", "preset", "method", "issued_ts", "target_ts",
-                                     "value", "actual", "mse", "rmse"])
+    # One weight snapshot per group and batch, stamped with the batch's last
+    # sample: the resume point of the online model.
+    out.append(("snapshot", node, preset, "lr", issued, None, None, None, None, None,
+                int(st["learned"]), w.tolist()))
+    yield pd.DataFrame(out, columns=["kind", *FORECAST_COLUMNS, "rows_seen", "weights"])
 
 
 def forecast_stream(features: DataFrame, weights: DataFrame) -> DataFrame:
@@ -133,7 +140,16 @@ def phasor_stream_forecast(spark, base: str, path: str | None = None) -> DataFra
     stream = landing_stream(spark, f"{run}/landing", vectors.schema)
     weights = latest_weights(read_table(spark, base, "model_weights"))
     query = (forecast_stream(stream, weights).writeStream.format("parquet")
+             .partitionBy("kind")
              .option("path", f"{run}/forecasts").option("checkpointLocation", f"{run}/checkpoint")
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/forecasts")
+    out = spark.read.parquet(f"{run}/forecasts")
+    return out.where(F.col("kind") == "forecast").select(*FORECAST_COLUMNS)
+
+
+def model_snapshots(outputs: DataFrame) -> DataFrame:
+    """Saved online-model weights from the forecaster's output, in the layout
+    of the weights table it resumes from (latest per node and preset wins)."""
+    return outputs.where(F.col("kind") == "snapshot").select(
+        "node_id", "preset", F.col("issued_ts").alias("saved_at"), "rows_seen", "weights")
