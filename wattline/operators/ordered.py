@@ -29,18 +29,23 @@ def number_rows(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
     """Add ``name``: the 0-based position of each row in its key's ``order``.
 
     ``bucket`` must be monotone in ``order`` (for example the order column
-    divided by a constant).
+    divided by a constant).  The local row number and the bucket's size come
+    from one window over (key, bucket); the per-bucket offsets are a running
+    sum over the small table of bucket sizes, joined back.  Both branches
+    share the one shuffle of the input.
     """
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    part = Window.partitionBy(key, "_bucket")
+    local = (df.withColumn("_bucket", bucket)
+             .withColumn("_local", F.row_number().over(part.orderBy(*order)) - 1)
+             .withColumn("_bucket_rows", F.count(F.lit(1)).over(part)))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "_bucket",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)) - 1
-    return (b.withColumn("_local", local).join(offsets, [key, "_bucket"])
+    offsets = (local.select(key, "_bucket", "_bucket_rows").distinct()
+               .select(key, "_bucket",
+                       F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset")))
+    return (local.join(offsets, [key, "_bucket"])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_bucket", "_local", "_offset"))
+            .drop("_bucket", "_local", "_offset", "_bucket_rows"))
 
 
 def value_at_offset(df: DataFrame, key: str, pos: str, cols: Sequence[str], m: int,
