@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import glob
-import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -33,18 +33,22 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _same(a, b, tol: float) -> bool:
-    if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
-        return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
-    if b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT:
-        return False
-    if isinstance(a, float) or isinstance(b, float):
-        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
-    if hasattr(a, "tolist") and not isinstance(a, (str, bytes)):
-        a = a.tolist()
-    if hasattr(b, "tolist") and not isinstance(b, (str, bytes)):
-        b = b.tolist()
-    return a == b
+def _column_mismatches(a: pd.Series, b: pd.Series, tol: float) -> np.ndarray:
+    """Row mask where two aligned columns differ (nulls equal nulls)."""
+    a_null, b_null = a.isna().to_numpy(), b.isna().to_numpy()
+    if pd.api.types.is_numeric_dtype(a) and pd.api.types.is_numeric_dtype(b) \
+            and not pd.api.types.is_bool_dtype(a):
+        x = a.to_numpy(dtype=float, na_value=np.nan)
+        y = b.to_numpy(dtype=float, na_value=np.nan)
+        scale = np.maximum(1.0, np.maximum(np.abs(np.nan_to_num(x)), np.abs(np.nan_to_num(y))))
+        close = np.abs(np.nan_to_num(x) - np.nan_to_num(y)) <= tol * scale
+        return ~((a_null & b_null) | (~a_null & ~b_null & close))
+    same = np.array([_plain(u) == _plain(v) for u, v in zip(a.to_numpy(), b.to_numpy())])
+    return ~((a_null & b_null) | (~a_null & ~b_null & same))
+
+
+def _plain(v):
+    return v.tolist() if hasattr(v, "tolist") and not isinstance(v, (str, bytes)) else v
 
 
 def assert_matches(spark_df, base: str, sql: str, keys: list[str], tol: float = 1e-9,
@@ -58,12 +62,9 @@ def assert_matches(spark_df, base: str, sql: str, keys: list[str], tol: float =
     want = want.sort_values(keys, na_position="first").reset_index(drop=True)
     assert len(got) == len(want), f"rows: spark {len(got)} vs sql {len(want)}"
     bad = []
-    for i in range(len(got)):
-        for c in got.columns:
-            a, b = got.at[i, c], want.at[i, c]
-            a = None if a is pd.NA else a
-            b = None if b is pd.NA else b
-            if not _same(a, b, tol):
-                bad.append((i, c, a, b, {k: got.at[i, k] for k in keys}))
+    for c in got.columns:
+        rows = np.flatnonzero(_column_mismatches(got[c], want[c], tol))
+        bad += [(int(i), c, got.at[i, c], want.at[i, c], {k: got.at[i, k] for k in keys})
+                for i in rows[:max_report]]
     assert not bad, f"{len(bad)} mismatches, first: {bad[:max_report]}"
     return len(got)
