@@ -52,15 +52,17 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, partition_by: str,
     """Fold ``new`` into the table at ``path``, rewriting only touched partitions.
 
     ``new`` must have the table's columns, including ``partition_by``.  The
-    batch is computed once and kept as a reliable checkpoint, which is also
-    what is returned.  Its distinct partition values (days) are a short list,
+    batch is computed once: written directly when the table is new, else kept
+    as a reliable checkpoint while the touched partitions are rewritten; the
+    batch's rows are returned.  Its distinct partition values (days) are a short list,
     fetched to prune the stored table statically.
     """
-    new = new.checkpoint(eager=True)
     stored = read_if_exists(spark, path)
     if stored is None:
+        # A new table is exactly the batch: write it once and read it back.
         write_partitioned(new, path, partition_by)
-        return new
+        return spark.read.parquet(path).select(*new.columns)
+    new = new.checkpoint(eager=True)
     touched = [r[0] for r in new.select(partition_by).distinct().collect()]
     if not touched:
         return new
