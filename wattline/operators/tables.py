@@ -41,10 +41,11 @@ def first_wins(keys: Sequence[str]) -> Resolver:
     return resolve
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str,
+def write_partitioned(df: DataFrame, path: str, partition_by: str | Sequence[str],
                       mode: str = "overwrite") -> None:
+    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+     .partitionBy(*cols).parquet(path))
 
 
 def upsert(spark: SparkSession, new: DataFrame, path: str, partition_by: str,
