@@ -247,10 +247,13 @@ def weather_star_build(spark: SparkSession, base: str, path: str | None = None)
     dims = dims.checkpoint(eager=True)
     ns = namespace_of(base)
     root = table_path(spark, "weather_star", path, ns)
-    dims.select("node_key", "node_name", "node_lat", "node_lng").distinct() \
-        .write.mode("overwrite").parquet(f"{root}/node")
-    dims.select("type_key", "type_name", "phenomenon", "unit").distinct() \
-        .write.mode("overwrite").parquet(f"{root}/type")
+    (dims.groupBy("node_key", "node_name")
+     .agg(F.first("node_lat").alias("node_lat"), F.first("node_lng").alias("node_lng"))
+     .write.mode("overwrite").parquet(f"{root}/node"))
+    # One row per type: a property shared by providers keeps one description.
+    (dims.groupBy("type_key", "type_name")
+     .agg(F.min("phenomenon").alias("phenomenon"), F.min("unit").alias("unit"))
+     .write.mode("overwrite").parquet(f"{root}/type"))
     dims.select("sensor_key", "node_key", "type_key", "sensor_id").write.mode("overwrite") \
         .parquet(f"{root}/sensor")
     facts = max_per_key(rows, ["sensor_id", "ts"], _winner_order()).select(
