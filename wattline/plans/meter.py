@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators.readings import merge_partial_readings as merge_readings
 from wattline.operators.tables import newest_wins, upsert
-from wattline.plans.inputs import MEASUREMENT_COLUMNS, meter_rows, registry
+from wattline.plans.inputs import MEASUREMENT_COLUMNS, meter_rows, meter_rows_from, registry
 from wattline.session import table_path
 from wattline.sources.tables import namespace_of, read_table
 
@@ -62,17 +62,25 @@ def meter_reload_window(spark: SparkSession, base: str, as_of=None,
                         first_day=None, last_day=None, path: str | None = None) -> DataFrame:
     """Re-ingest a trailing window (default 48 h) or whole days and upsert them.
 
-    Only partitions (days) of the window are rewritten; the merge uses every
-    record of a reading whatever its arrival.
+    The window is turned into literal bounds on the raw ``stamp`` first (the
+    default end is the newest stamp, one small aggregate over that column),
+    so the Parquet scan skips row groups outside the window instead of
+    reading the whole history.  Only the window's days are rewritten; the
+    merge uses every record of a reading whatever its arrival.
     """
     readings = read_table(spark, base, "meter_readings")
-    rows = meter_rows(spark, base)
-    default_max = F.timestamp_seconds(readings.select(F.max("stamp")).scalar())
-    lo, hi, closed = _window_bounds(as_of, lookback, first_day, last_day, default_max)
-    in_window = (F.col("ts") >= lo) & ((F.col("ts") <= hi) if closed else (F.col("ts") < hi))
-    window_rows = rows.where(in_window)
+    if first_day is not None and last_day is not None:
+        lo_s = int(dt.datetime.combine(first_day, dt.time(), dt.timezone.utc).timestamp())
+        hi_s = int(dt.datetime.combine(last_day, dt.time(), dt.timezone.utc).timestamp()) + 86400 - 1
+    else:
+        hi_s = (int(as_of.timestamp()) if as_of is not None
+                else readings.agg(F.max("stamp")).first()[0])
+        lo_s = hi_s - int(lookback.total_seconds())
+    window = readings.where((F.col("stamp") >= lo_s) & (F.col("stamp") <= hi_s))
+    rows = meter_rows_from(window, registry(spark, base),
+                           read_table(spark, base, "channel_catalog"), "total")
     out = table_path(spark, "measurements", path, namespace_of(base))
-    written = upsert(spark, window_rows, out, "day", newest_wins(["sensor_id", "ts"]))
+    written = upsert(spark, rows, out, "day", newest_wins(["sensor_id", "ts"]))
     return written.select(*MEASUREMENT_COLUMNS)
 
 
