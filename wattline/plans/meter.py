@@ -46,17 +46,6 @@ def phase_meter_ingest(spark: SparkSession, base: str, path: str | None = None)
     return _ingest(spark, base, "phase_readings", "phase", True, "phase_measurements", path)
 
 
-def _window_bounds(as_of, lookback: dt.timedelta | None, first_day, last_day, default_max):
-    """[lo, hi] of a trailing window or a whole-day range, as Columns."""
-    if first_day is not None and last_day is not None:
-        lo = F.to_timestamp(F.lit(str(first_day)))
-        hi = F.to_timestamp(F.lit(str(last_day))) + F.expr("INTERVAL 1 DAY")
-        return lo, hi, False
-    hi = F.lit(as_of).cast("timestamp") if as_of is not None else default_max
-    lo = hi - F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS")
-    return lo, hi, True
-
-
 def meter_reload_window(spark: SparkSession, base: str, as_of=None,
                         lookback: dt.timedelta = dt.timedelta(hours=48),
                         first_day=None, last_day=None, path: str | None = None) -> DataFrame:
@@ -87,12 +76,29 @@ def meter_reload_window(spark: SparkSession, base: str, as_of=None,
 def readings_time_slice(spark: SparkSession, base: str, as_of=None,
                         lookback: dt.timedelta = dt.timedelta(hours=48),
                         first_day=None, last_day=None) -> DataFrame:
-    """Measurements of a trailing window or of whole days; never reads the clock."""
-    rows = meter_rows(spark, base)
-    lo, hi, closed = _window_bounds(as_of, lookback, first_day, last_day,
-                                    rows.select(F.max("ts")).scalar())
-    in_window = (F.col("ts") >= lo) & ((F.col("ts") <= hi) if closed else (F.col("ts") < hi))
-    return rows.where(in_window).select("sensor_id", "ts", "value")
+    """Measurements of a trailing window or of whole days; never reads the clock.
+
+    The default end is the newest reading that yields a measurement (a record
+    with some channel not null), found from the raw records alone; the
+    window then becomes literal ``stamp`` bounds pushed to the Parquet scan.
+    """
+    readings = read_table(spark, base, "meter_readings")
+    if first_day is not None and last_day is not None:
+        lo_s = int(dt.datetime.combine(first_day, dt.time(), dt.timezone.utc).timestamp())
+        hi_s = int(dt.datetime.combine(last_day, dt.time(), dt.timezone.utc).timestamp()) + 86400 - 1
+    else:
+        if as_of is not None:
+            hi_s = int(as_of.timestamp())
+        else:
+            measured = F.lit(False)
+            for c in TOTAL_CHANNELS:
+                measured = measured | F.col(c).isNotNull()
+            hi_s = readings.where(measured).agg(F.max("stamp")).first()[0]
+        lo_s = hi_s - int(lookback.total_seconds())
+    window = readings.where((F.col("stamp") >= lo_s) & (F.col("stamp") <= hi_s))
+    rows = meter_rows_from(window, registry(spark, base),
+                           read_table(spark, base, "channel_catalog"), "total")
+    return rows.select("sensor_id", "ts", "value")
 
 
 def busiest_street(sites: DataFrame, readings: DataFrame):
