@@ -11,7 +11,7 @@ from wattline.operators.ordered import bucketed_rolling
 from wattline.operators.resample import HOUR_US, fill_next, fill_previous
 from wattline.operators.rolling import NAMED_AGGREGATES
 from wattline.operators.tables import newest_wins, upsert
-from wattline.plans.inputs import meter_rows, power_series
+from wattline.plans.inputs import meter_rows, power_history, power_series
 from wattline.session import table_path
 from wattline.sources.tables import namespace_of
 
@@ -137,14 +137,16 @@ def day_ahead_forecasts(series: DataFrame, as_of=None, method: str = "ma",
 def day_ahead_baseline(spark: SparkSession, base: str, as_of=None,
                        path: str | None = None) -> DataFrame:
     """Week-ago forecasts for every power sensor, upserted into the forecast table."""
-    rows = day_ahead_forecasts(power_series(spark, base), as_of)
+    series, as_of = power_history(spark, base, as_of)
+    rows = day_ahead_forecasts(series, as_of)
     return _store_forecasts(spark, base, rows, path)
 
 
 def seasonal_mean(spark: SparkSession, base: str, as_of=None, n_weeks: int = 5,
                   skip_filled: bool = False) -> DataFrame:
     """Mean of the same hour over the last ``n_weeks`` weeks, for every power sensor."""
-    return day_ahead_forecasts(power_series(spark, base), as_of, "seasonal_mean",
+    series, as_of = power_history(spark, base, as_of)
+    return day_ahead_forecasts(series, as_of, "seasonal_mean",
                                n_weeks=n_weeks, skip_filled=skip_filled)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +66,22 @@ def meter_rows(spark: SparkSession, base: str, channels: Sequence[str] | None =
 def power_series(spark: SparkSession, base: str) -> DataFrame:
     """(sensor_id, ts, value) of consumed real power, the forecast target."""
     return meter_rows(spark, base, channels=["pc"]).select("sensor_id", "ts", "value")
+
+
+def power_history(spark: SparkSession, base: str, as_of=None,
+                  days: int = 60) -> tuple[DataFrame, dt.datetime]:
+    """Power series of the ``days`` up to ``as_of`` and the ``as_of`` used.
+
+    The default ``as_of`` is the newest reading with a consumed-power value
+    (a merged value is null only when every record of the reading is), read
+    from the raw records; the window is then a literal ``stamp`` range pushed
+    to the Parquet scan, so only the history the forecast needs is read.
+    """
+    raw = read_table(spark, base, "meter_readings")
+    hi_s = (int(as_of.timestamp()) if as_of is not None
+            else raw.where(F.col("pc").isNotNull()).agg(F.max("stamp")).first()[0])
+    window = raw.where((F.col("stamp") >= hi_s - days * 86400) & (F.col("stamp") <= hi_s))
+    series = meter_rows_from(window, registry(spark, base),
+                             read_table(spark, base, "channel_catalog"), "total",
+                             channels=["pc"]).select("sensor_id", "ts", "value")
+    return series, dt.datetime.fromtimestamp(hi_s, dt.timezone.utc)
