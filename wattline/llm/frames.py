@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
+FILTER_BITS = 27             # a filter of 2^27 bits takes 16 MB, whatever it is built from
+FILTER_BLOCK = 1 << 15
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -20,3 +26,40 @@ def join_by_size(left: DataFrame, right: DataFrame, on: str | list[str], how: st
     """
     small = right.limit(max_rows + 1).count() <= max_rows
     return left.join(F.broadcast(right) if small else right, on, how)
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    marks = np.zeros((1 << FILTER_BITS) // 8 // FILTER_BLOCK * FILTER_BLOCK, np.uint8)
+    for batch in batches:
+        bit = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        np.bitwise_or.at(marks, bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
+    for i, block in enumerate(marks.reshape(-1, FILTER_BLOCK)):
+        if block.any():
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([block.tobytes()])], ["block", "marks"])
+
+
+def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, marks in zip(batch["block"].to_pylist(), batch["marks"]):
+            mine = total.setdefault(block, np.zeros(FILTER_BLOCK, np.uint8))
+            mine |= np.frombuffer(marks.as_buffer(), np.uint8)
+    for block, marks in total.items():
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([marks.tobytes()])], ["block", "marks"])
+
+
+def key_filter(keys: DataFrame):
+    """Broadcast a filter of fixed size that lets all of the given hashes (one long column) pass, and few others.
+
+    It only saves work: what passes still has to be joined with the keys.
+    """
+    marks = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    parts = keys.mapInArrow(_mark, "block long, marks binary").repartition("block")
+    for row in parts.mapInArrow(_unite, "block long, marks binary").collect():
+        marks[row.block * FILTER_BLOCK:(row.block + 1) * FILTER_BLOCK] = np.frombuffer(row.marks, np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(marks)
+
+
+def may_contain(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.components import connected_components
-from wattline.llm.frames import join_by_size, read_table
+from wattline.llm.frames import join_by_size, key_filter, may_contain, read_table
 from wattline.llm.text import chunks, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -98,6 +98,23 @@ def _windows(counters):
     return run
 
 
+def _spread(region: str):
+    """Regions as evenly spread hashes."""
+    return F.col(region).bitwiseXOR(F.shiftleft(region, 40))
+
+
+def _shared_regions(shared):
+    """(doc, n, region) of regions that several documents may belong to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            region = batch["window"].flatten().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(batch)), np.diff(batch["window"].offsets.to_numpy()))
+            mine = may_contain(shared.value, region ^ (region << 40))
+            row = pa.array(row[mine])
+            yield pa.RecordBatch.from_arrays([batch["doc"].take(row), batch["n"].take(row), pa.array(region[mine])], ["doc", "n", "region"])
+    return run
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in chunks(batch["text"]):
@@ -116,10 +133,12 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact Jaccard distance of pairs (x, y, nx, ny)."""
-    joined = (pairs.join(sets.toDF("x", "set_x"), "x").join(sets.toDF("y", "set_y"), "y")
-              .select("x", "y", "nx", "ny", "set_x", "set_y"))
-    return (joined.mapInArrow(_common, "x long, y long, nx long, ny long, common long")
+    """Exact Jaccard distance of pairs (x, y, nx, ny); only the sets of x are moved, and each different y once."""
+    pairs = pairs.checkpoint()
+    left = join_by_size(sets.toDF("x", "set_x"), pairs, "x", "inner")
+    right = join_by_size(sets.toDF("y", "set_y"), pairs.select("y").distinct(), "y", "left_semi")
+    return (left.join(right, "y").select("x", "y", "nx", "ny", "set_x", "set_y")
+            .mapInArrow(_common, "x long, y long, nx long, ny long, common long")
             .withColumn("union", F.col("nx") + F.col("ny") - F.col("common"))
             .select("x", "y", (1 - F.col("common") / F.col("union")).alias("distance"),
                     (F.col("common") * 100 >= F.col("union") * SIMILAR_PERCENT).alias("linked")))
@@ -197,11 +216,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     same = ["set_a", "set_b", "n_shingles"]
     classes = (known.where("n_shingles > 0").groupBy(same)
                .agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")).checkpoint())
-    first = known.select("doc_id", F.col("n_shingles").alias("n"), "window").dropDuplicates(["doc_id"])
-    regions = (first.join(classes.select(F.col("doc").alias("doc_id")), "doc_id")
-               .select(F.col("doc_id").alias("doc"), "n", F.explode("window").alias("region")))
-    shared = regions.groupBy("region").agg(F.count("*").alias("docs")).where("docs > 1").select("region")
-    regions = regions.join(shared, "region", "left_semi").select("region", "doc", "n").checkpoint()
+    first = join_by_size(known.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "window"),
+                         classes.select("doc"), "doc", "left_semi")
+    shared = (first.select(F.explode("window").alias("region")).groupBy("region").agg(F.count("*").alias("docs"))
+              .where("docs > 1").select(_spread("region").alias("region")))
+    regions = (first.mapInArrow(_shared_regions(key_filter(shared)), "doc long, n long, region long"))
+    regions = _open_regions(regions.withColumn("label", F.col("doc"))).select("region", "doc", "n").checkpoint()
     members = regions.select(F.col("doc").alias("doc_id")).distinct().checkpoint()
     sets = join_by_size(texts, members, "doc_id", "left_semi")
     sets = sets.mapInArrow(_shingle_sets, "doc long, shingles binary").checkpoint()

@@ -15,18 +15,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.frames import join_by_size, read_table
-from wattline.llm.text import chunks, running_hash, span_hash
+from wattline.llm.frames import join_by_size, key_filter, may_contain, read_table
+from wattline.llm.text import chunks, mix, running_hash, span_hash
 
 REPEATED_BYTES = 100
 TRIGGER_BYTES = 32
+COMMON_TRIGGER = 100_000     # contexts; strings of triggers with more are shuffled one by one
 PLACE = "doc_id long, start long, strings int"
 
 
@@ -62,15 +65,26 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[first], first - offsets[text[first]], strings, hashes[trigger[first]], context
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch["doc_id"]
-        for row, data, offsets in chunks(batch["text"]):
-            text, start, strings, trigger, context = _contexts(data, offsets)
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(text + row)), pa.array(start), pa.array(strings.astype(np.int32)),
-                 pa.array(trigger.view(np.int64)), pa.array(context.view(np.int64))],
-                ["doc_id", "start", "strings", "trigger", "context"])
+        for _, data, offsets in chunks(batch["text"]):
+            yield pa.RecordBatch.from_arrays([pa.array(_contexts(data, offsets)[3].view(np.int64))], ["trigger"])
+
+
+def _parse(met):
+    """The contexts of triggers that occur more than once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"]
+            for row, data, offsets in chunks(batch["text"]):
+                columns = _contexts(data, offsets)
+                again = may_contain(met.value, columns[3])
+                text, start, strings, trigger, context = (c[again] for c in columns)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(text + row)), pa.array(start), pa.array(strings.astype(np.int32)),
+                     pa.array(trigger.view(np.int64)), pa.array(context.view(np.int64))],
+                    ["doc_id", "start", "strings", "trigger", "context"])
+    return run
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +100,65 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["suffix", "doc_id", "start"])
 
 
+def _place_hash(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(mix(doc.astype(np.uint64)) + start.astype(np.uint64))
+
+
+def _hash_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(_place_hash(batch["doc_id"].to_numpy(), batch["start"].to_numpy()).view(np.int64))], ["place"])
+
+
+def _entries(wanted):
+    """Dictionary entries: the bytes of the contexts at the wanted places."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            for row, data, offsets in chunks(batch["text"]):
+                text, start, strings, trigger, _ = _contexts(data, offsets)
+                mine = may_contain(wanted.value, _place_hash(ids[text + row], start))
+                text, start, strings, trigger = (c[mine] for c in (text, start, strings, trigger))
+                length = strings - 1 + REPEATED_BYTES
+                ends = np.concatenate([[0], np.cumsum(length)])
+                at = np.repeat(offsets[text] + start - ends[:-1], length) + np.arange(ends[-1])
+                entries = pa.BinaryArray.from_buffers(pa.binary(), len(text), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[at])])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[text + row]), pa.array(start), pa.array(trigger.view(np.int64)), entries],
+                                                 ["doc_id", "start", "trigger", "bytes"])
+    return run
+
+
+def _later_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Order the suffixes of the dictionary entries of each trigger; all but the first place of a string repeat it."""
+    kept = None
+    for batch in chain(batches, [None]):
+        table = pa.Table.from_batches([b for b in (kept, batch) if b is not None]).combine_chunks() if kept or batch else None
+        if table is None or not len(table):
+            continue
+        trigger = table["trigger"].to_numpy()
+        done = len(table) if batch is None else int(np.flatnonzero(trigger != trigger[-1])[-1]) + 1 if (trigger != trigger[-1]).any() else 0
+        kept = table.slice(done).combine_chunks().to_batches()[0] if done < len(table) else None
+        if not done:
+            continue
+        part = table.slice(0, done)
+        length = pc.binary_length(part["bytes"]).to_numpy()
+        data = np.frombuffer(b"".join(part["bytes"].to_pylist()), np.uint8)
+        strings = length - REPEATED_BYTES + 1
+        entry = np.repeat(np.arange(done), strings)
+        offset = np.arange(len(entry)) - np.repeat(np.cumsum(strings) - strings, strings)
+        at = np.repeat(np.cumsum(length) - length, strings) + offset
+        suffix = span_hash(running_hash(data), at, at + REPEATED_BYTES) ^ trigger[:done].view(np.uint64)[entry]
+        doc, start = part["doc_id"].to_numpy()[entry], part["start"].to_numpy()[entry] + offset
+        order = np.lexsort((start, doc, suffix))
+        again = np.zeros(len(entry), bool)
+        again[order[1:]] = suffix[order[1:]] == suffix[order[:-1]]
+        again = np.flatnonzero(again)
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(again) > 1) | (np.diff(entry[again]) > 0)])[:len(again)])
+        runs = np.diff(np.append(new, len(again)))
+        yield pa.RecordBatch.from_arrays([pa.array(doc[again[new]]), pa.array(start[again[new]]), pa.array(runs.astype(np.int32))],
+                                         ["doc_id", "start", "strings"])
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join places that touch or overlap into runs of bytes [start, end)."""
     for batch in batches:
@@ -122,26 +195,36 @@ def _gather(places: DataFrame) -> DataFrame:
     return places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("places"))
 
 
+def _common_triggers(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """As ``_later_strings``, for triggers with so many contexts that no task should hold one's."""
+    place = F.struct("doc_id", "start")
+    suffixes = (texts.join(_gather(firsts), "doc_id").select("doc_id", "text", "places")
+                .mapInArrow(_suffixes, "suffix long, doc_id long, start long"))
+    first = suffixes.groupBy("suffix").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return suffixes.join(first, "suffix").where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("strings"))
+
+
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """(doc_id, runs): bytes covered by a string that starts earlier in the corpus too, as start, end, start, ..."""
-    contexts = texts.where("doc_id is not null").mapInArrow(_parse, PLACE + ", trigger long, context long")
-    met = contexts.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger").checkpoint()
-    contexts = join_by_size(contexts, met, "trigger", "left_semi").checkpoint()
+    texts = texts.where("doc_id is not null")
+    triggers = texts.select("text").mapInArrow(_triggers, "trigger long")
+    met = key_filter(triggers.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger"))
+    contexts = texts.mapInArrow(_parse(met), PLACE + ", trigger long, context long").checkpoint()
     key, place = ["trigger", "context", "strings"], F.struct("doc_id", "start")
     dictionary = contexts.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
     later = (contexts.join(dictionary.where("n > 1").drop("n"), key).where(place > F.col("first"))
              .select("doc_id", "start", "strings"))
 
-    several = dictionary.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
-    firsts = (dictionary.join(several, "trigger", "left_semi")
-              .select("first.doc_id", "first.start", "strings"))
-    wanted = _gather(firsts).checkpoint()
-    suffixes = (join_by_size(texts, wanted, "doc_id", "inner").select("doc_id", "text", "places")
-                .mapInArrow(_suffixes, "suffix long, doc_id long, start long"))
-    ranked = suffixes.groupBy("suffix").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = (suffixes.join(ranked, "suffix").where(place > F.col("first"))
-              .select("doc_id", "start", F.lit(1).alias("strings")))
-    return _gather(later.union(shared)).mapInArrow(_runs, "doc_id long, runs array<long>").checkpoint()
+    several = dictionary.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    firsts = (dictionary.join(several.where(F.col("n") <= COMMON_TRIGGER).select("trigger"), "trigger", "left_semi")
+              .select("first.doc_id", "first.start"))
+    wanted = key_filter(firsts.mapInArrow(_hash_places, "place long"))
+    later = later.union(texts.mapInArrow(_entries(wanted), "doc_id long, start long, trigger long, bytes binary")
+                        .repartition("trigger").sortWithinPartitions("trigger").mapInArrow(_later_strings, PLACE))
+    common = several.where(F.col("n") > COMMON_TRIGGER).select("trigger")
+    if common.limit(1).count():
+        later = later.union(_common_triggers(texts, dictionary.join(common, "trigger", "left_semi").select("first.*", "strings")))
+    return _gather(later).mapInArrow(_runs, "doc_id long, runs array<long>").checkpoint()
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
