@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.frames import join_by_size, key_filter, may_contain, read_table
-from wattline.llm.text import chunks, mix, running_hash, span_hash
+from wattline.llm.text import chunks, mix, powers_down, running_hash, span_hash
 
 REPEATED_BYTES = 100
 TRIGGER_BYTES = 32
@@ -43,26 +43,27 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     choices = REPEATED_BYTES - TRIGGER_BYTES + 1
     if grams < choices:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
-    at = np.arange(grams)
-    hashes = span_hash(sums, at, at + TRIGGER_BYTES)
-    bits = np.uint64(max(1, int(grams).bit_length()))
-    low = (hashes >> bits << bits) | at.astype(np.uint64)
+    hashes = (sums[TRIGGER_BYTES:] - sums[:grams]) * powers_down(grams)
+    bits = np.uint64(int(grams).bit_length())
+    places = (np.uint64(1) << bits) - np.uint64(1)
+    low = (hashes & ~places) | np.arange(grams, dtype=np.uint64)
     width = 1
     while 2 * width <= choices:                       # smallest of 2, 4, ... neighbours
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     low = np.minimum(low[:len(low) - (choices - width)], low[choices - width:])
-    trigger = (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    text = np.searchsorted(offsets, np.arange(len(trigger)), "right") - 1
-    whole = np.arange(len(trigger)) + REPEATED_BYTES <= offsets[text + 1]
-    first = np.flatnonzero(whole & np.concatenate(
-        [[True], (trigger[1:] != trigger[:-1]) | (text[1:] != text[:-1]) | ~whole[:-1]]))
+    end = np.repeat(offsets[1:], np.diff(offsets))[:len(low)]       # of the text that a position is in
+    whole = np.arange(REPEATED_BYTES, len(low) + REPEATED_BYTES) <= end
+    new = whole.copy()
+    new[1:] &= (low[1:] != low[:-1]) | ~whole[:-1]
+    first = np.flatnonzero(new)
     if not len(first):
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
-    strings = np.add.reduceat(whole.astype(np.int64), first)
-    ends = first + strings - 1 + REPEATED_BYTES
-    context = span_hash(sums, first, ends) + (trigger[first] - first).astype(np.uint64)
-    return text[first], first - offsets[text[first]], strings, hashes[trigger[first]], context
+    trigger = (low[first] & places).astype(np.int64)
+    strings = np.add.reduceat(whole.astype(np.int32), first).astype(np.int64)
+    text = np.searchsorted(offsets, first, "right") - 1
+    context = span_hash(sums, first, first + strings - 1 + REPEATED_BYTES) + (trigger - first).astype(np.uint64)
+    return text, first - offsets[text], strings, mix(hashes[trigger]), context
 
 
 def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,6 +36,10 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def powers_down(n: int) -> np.ndarray:
+    return _power("down", n)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word."""
     x = x ^ (x >> np.uint64(33))
