@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COUNTER_BITS = 22           # shingle counters; fixes the size of the table sent to all tasks
 COUNTER_BLOCK = 1 << 16
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 DOCUMENT = "doc_id long, n_shingles long, set_a long, set_b long, window array<long>"
 
 
@@ -88,7 +88,7 @@ def _windows(counters):
                         lost = n - (n * SIMILAR_PERCENT + 99) // 100
                         order = table[own & np.uint64(len(table) - 1)].astype(np.uint64) << np.uint64(56)
                         order |= own >> np.uint64(8)
-                        own = np.partition(order, lost)[:lost + 1]
+                        own = np.sort(np.partition(order, lost)[:lost + 1])
                     regions.append(own.view(np.int64))
                 ends = np.concatenate([[0], np.cumsum([len(r) for r in regions])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -108,10 +108,15 @@ def _shared_regions(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             region = batch["window"].flatten().to_numpy(zero_copy_only=False)
-            row = np.repeat(np.arange(len(batch)), np.diff(batch["window"].offsets.to_numpy()))
+            ends = batch["window"].offsets.to_numpy()
+            row = np.repeat(np.arange(len(batch)), np.diff(ends))
+            place = np.arange(len(region)) - (ends[:-1] - ends[0])[row] + 1
             mine = may_contain(shared.value, region ^ (region << 40))
+            met = 1000 * np.bincount(row[mine], minlength=len(batch)) // np.maximum(np.diff(ends), 1)
+            central = pa.array(met[row[mine]])
             row = pa.array(row[mine])
-            yield pa.RecordBatch.from_arrays([batch["doc"].take(row), batch["n"].take(row), pa.array(region[mine])], ["doc", "n", "region"])
+            yield pa.RecordBatch.from_arrays([batch["doc"].take(row), batch["n"].take(row), pa.array(place[mine]), central, pa.array(region[mine])],
+                                             ["doc", "n", "place", "central", "region"])
     return run
 
 
@@ -164,12 +169,15 @@ def _open_regions(rows: DataFrame) -> DataFrame:
 def similarity_links(sets: DataFrame, regions: DataFrame) -> DataFrame:
     """Links (x, y) that join the same documents as all links would.
 
-    ``regions`` has a row (region, doc, n) for each region that a document belongs to.
+    ``regions`` has a row (region, doc, n, place, central) for each region that a document belongs to:
+    the place of the region among the document's own, and how many of those it shares with others.
     """
     rows = regions.withColumn("label", F.col("doc")).withColumn("distance", F.lit(None).cast("double"))
     links = None
     for turn in range(PIVOT_ROUNDS):
-        order = F.struct(F.xxhash64("doc", F.lit(turn)).alias("h"), F.col("doc"), F.col("n"), F.col("label"))
+        # first the document with most of its window in company: edits make copies lonelier than their original
+        first = F.xxhash64("doc", F.lit(turn)) if turn else -F.col("central")
+        order = F.struct(first.alias("first"), F.col("doc"), F.col("n"), F.col("label"))
         pivots = (rows.groupBy("region").agg(F.min(order).alias("p"))
                   .select("region", F.col("p.doc").alias("pivot"), F.col("p.n").alias("np"), F.col("p.label").alias("lp")))
         rows = rows.join(pivots, "region")
@@ -192,12 +200,17 @@ def similarity_links(sets: DataFrame, regions: DataFrame) -> DataFrame:
         rows = _open_regions(_label(rows.drop("pivot"), links)).checkpoint()
         if "distance" not in rows.columns:
             rows = rows.withColumn("distance", F.lit(None).cast("double"))
-    left, right = (rows.select("region", *(F.col(c).alias(c + s) for c in ("doc", "n", "label", "distance"))) for s in "xy")
+    left, right = (rows.select("region", *(F.col(c).alias(c + s) for c in ("doc", "n", "place", "label", "distance"))) for s in "xy")
     window = 1 - SIMILAR_PERCENT / 100 + 1e-9
+    common = F.ceil((F.col("nx") + F.col("ny")) * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT) - 1e-9)    # shingles that linked sets share
+    first = (F.col("placex") <= F.col("nx") - common + 1) & (F.col("placey") <= F.col("ny") - common + 1)
+    inside = F.ceil(F.greatest("nx", "ny") * SIMILAR_PERCENT / 100 - 1e-9)
+    pair = [F.col("docx").alias("x"), F.col("docy").alias("y"), "nx", "ny"]
     rest = (left.join(right, "region")
             .where((F.col("docx") < F.col("docy")) & (F.col("labelx") != F.col("labely")) & _sizes_allow("nx", "ny"))
             .where(F.coalesce(F.abs(F.col("distancex") - F.col("distancey")) <= window, F.lit(True)))
-            .select(F.col("docx").alias("x"), F.col("docy").alias("y"), "nx", "ny").distinct())
+            .groupBy(*pair).agg(F.count("*").alias("shared"), F.max(first).alias("early"))
+            .where(F.col("early") & (F.col("shared") > common - inside)).select("x", "y", "nx", "ny"))
     return links.union(_measure(rest, sets).where("linked").select("x", "y"))
 
 
@@ -220,8 +233,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                          classes.select("doc"), "doc", "left_semi")
     shared = (first.select(F.explode("window").alias("region")).groupBy("region").agg(F.count("*").alias("docs"))
               .where("docs > 1").select(_spread("region").alias("region")))
-    regions = (first.mapInArrow(_shared_regions(key_filter(shared)), "doc long, n long, region long"))
-    regions = _open_regions(regions.withColumn("label", F.col("doc"))).select("region", "doc", "n").checkpoint()
+    regions = (first.mapInArrow(_shared_regions(key_filter(shared)), "doc long, n long, place long, central long, region long"))
+    regions = _open_regions(regions.withColumn("label", F.col("doc"))).select("region", "doc", "n", "place", "central").checkpoint()
     members = regions.select(F.col("doc").alias("doc_id")).distinct().checkpoint()
     sets = join_by_size(texts, members, "doc_id", "left_semi")
     sets = sets.mapInArrow(_shingle_sets, "doc long, shingles binary").checkpoint()

@@ -52,7 +52,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of whole texts of about ``limit`` bytes; null is empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    pa.default_memory_pool().release_unused()
+    column = (pc.fill_null(column, "") if column.null_count else column).cast(pa.large_string())
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     rows = len(column)
