@@ -43,8 +43,10 @@ def first_wins(keys: Sequence[str]) -> Resolver:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | Sequence[str],
                       mode: str = "overwrite") -> None:
+    """Write one folder per partition value; rows are rebalanced first, so the
+    number of files follows the size of a partition and not the number of tasks."""
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *cols).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 

@@ -137,7 +137,8 @@ def ema(series: DataFrame, key: str, ts: str, x: str, tau_s: float,
     less than exp(-horizon), below double precision), each computed against
     its block start so the exponentials stay bounded.  The start value (first
     sample, or the mean up to the end of the warm-up) enters as its own
-    decaying term.
+    decaying term.  Rows with equal times keep one order throughout, so each
+    of them includes the latest step.
     """
     tau_us = tau_s * 1e6
     block_us = int(horizon * tau_us)
@@ -161,7 +162,7 @@ def ema(series: DataFrame, key: str, ts: str, x: str, tau_s: float,
                (F.exp((F.col("_t") - ref) / tau_us) - F.exp((F.col("_t_prev") - ref) / tau_us))
                * F.col(x + "_prev")).otherwise(F.lit(0.0))
     rows = rows.withColumn("_blk", blk).withColumn("_u", u)
-    running = F.sum("_u").over(Window.partitionBy(key, "_blk").orderBy("_t").rowsBetween(
+    running = F.sum("_u").over(Window.partitionBy(key, "_blk").orderBy("_p").rowsBetween(
         Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("_c", running)
     totals = rows.groupBy(key, "_blk").agg(F.sum("_u").alias("_tot")).select(
