@@ -21,8 +21,8 @@ from wattline.llm.components import connected_components
 from wattline.llm.frames import read_table
 
 SAMPLES = 128
-BAND = 8                     # sampled steps in a band
-LIKE = 0.6                   # share of equal samples that makes near copies
+BAND = 4                     # sampled steps in a band
+LIKE = 0.4                   # share of equal samples that makes near copies
 PERIOD = 1 << 14             # steps after which the coins repeat
 
 _rng = np.random.default_rng(20240611)
@@ -145,7 +145,7 @@ def _ranges(heads: np.ndarray):
 def near_copies(prints: DataFrame, like: float = LIKE) -> DataFrame:
     """(fingerprint, component) of different fingerprints that are near copies of others.
 
-    Candidates share a band of eight samples; each is compared with one fingerprint of its band, and
+    Candidates share a band of samples; each is compared with one fingerprint of its band, and
     linked when at least ``like`` of all samples are equal.
     """
     different = prints.select("fingerprint").distinct().withColumn("id", F.xxhash64("fingerprint"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +28,20 @@ def join_by_size(left: DataFrame, right: DataFrame, on: str | list[str], how: st
     return left.join(F.broadcast(right) if small else right, on, how)
 
 
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    marks = np.zeros((1 << FILTER_BITS) // 8 // FILTER_BLOCK * FILTER_BLOCK, np.uint8)
-    for batch in batches:
-        bit = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-        np.bitwise_or.at(marks, bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
-    for i, block in enumerate(marks.reshape(-1, FILTER_BLOCK)):
-        if block.any():
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([block.tobytes()])], ["block", "marks"])
+def _mark(hashed: Callable[[pa.RecordBatch], np.ndarray]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+        for batch in batches:
+            bit = hashed(batch).view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            np.bitwise_or.at(marks, bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
+        for i, block in enumerate(marks.reshape(-1, FILTER_BLOCK)):
+            if block.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([block.tobytes()])], ["block", "marks"])
+    return run
+
+
+def _only_column(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(0).to_numpy()
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,13 +54,15 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([marks.tobytes()])], ["block", "marks"])
 
 
-def key_filter(keys: DataFrame):
-    """Broadcast a filter of fixed size that lets all of the given hashes (one long column) pass, and few others.
+def key_filter(keys: DataFrame, hashed: Callable[[pa.RecordBatch], np.ndarray] = _only_column):
+    """Broadcast a filter of fixed size that lets all of the given keys pass, and few others.
+
+    ``hashed`` gives the 64-bit hashes of a batch of keys; by default they are the only column.
 
     It only saves work: what passes still has to be joined with the keys.
     """
     marks = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    parts = keys.mapInArrow(_mark, "block long, marks binary").repartition("block")
+    parts = keys.mapInArrow(_mark(hashed), "block long, marks binary").repartition("block")
     for row in parts.mapInArrow(_unite, "block long, marks binary").collect():
         marks[row.block * FILTER_BLOCK:(row.block + 1) * FILTER_BLOCK] = np.frombuffer(row.marks, np.uint8)
     return keys.sparkSession.sparkContext.broadcast(marks)

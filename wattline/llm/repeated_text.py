@@ -105,10 +105,8 @@ def _place_hash(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(mix(doc.astype(np.uint64)) + start.astype(np.uint64))
 
 
-def _hash_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(_place_hash(batch["doc_id"].to_numpy(), batch["start"].to_numpy()).view(np.int64))], ["place"])
+def _hashed_places(batch: pa.RecordBatch) -> np.ndarray:
+    return _place_hash(batch["doc_id"].to_numpy(), batch["start"].to_numpy())
 
 
 def _entries(wanted):
@@ -219,7 +217,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     several = dictionary.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     firsts = (dictionary.join(several.where(F.col("n") <= COMMON_TRIGGER).select("trigger"), "trigger", "left_semi")
               .select("first.doc_id", "first.start"))
-    wanted = key_filter(firsts.mapInArrow(_hash_places, "place long"))
+    wanted = key_filter(firsts, _hashed_places)
     later = later.union(texts.mapInArrow(_entries(wanted), "doc_id long, start long, trigger long, bytes binary")
                         .repartition("trigger").sortWithinPartitions("trigger").mapInArrow(_later_strings, PLACE))
     common = several.where(F.col("n") > COMMON_TRIGGER).select("trigger")
