@@ -51,7 +51,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) of every node that has a link to another; component is the smallest node.
+    """(node, component) of linked nodes; component is the smallest node, which has no row itself.
 
     ``links`` has long columns u and v in any order; repeats and self links are allowed,
     rows with a null are ignored.  Rounds end when no link changes.

@@ -143,7 +143,7 @@ def _ranges(heads: np.ndarray):
 
 
 def near_copies(prints: DataFrame, like: float = LIKE) -> DataFrame:
-    """(fingerprint, component) of different fingerprints that are near copies of others.
+    """(fingerprint, component) of different fingerprints; near copies share a component.
 
     Candidates share a band of samples; each is compared with one fingerprint of its band, and
     linked when at least ``like`` of all samples are equal.
@@ -156,7 +156,8 @@ def near_copies(prints: DataFrame, like: float = LIKE) -> DataFrame:
     pairs = rows.join(first, ["band", "value"]).where("id != v").select(F.col("id").alias("u"), "v", "fingerprint", "other").distinct()
     equal = sum(((F.substring("fingerprint", 2 * k + 1, 2) == F.substring("other", 2 * k + 1, 2)).cast("int") for k in range(SAMPLES)), F.lit(0))
     parts = connected_components(pairs.where(equal >= like * SAMPLES))
-    return different.join(parts, different.id == parts.node).select("fingerprint", "component")
+    return (different.join(parts, different.id == parts.node, "left")
+            .select("fingerprint", F.coalesce("component", "id").alias("component")))
 
 
 def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
