@@ -29,50 +29,68 @@ from wattline.llm.text import chunks, mix, shingles
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-COUNTER_BITS = 22           # shingle counters; fixes the size of the table sent to all tasks
-COUNTER_BLOCK = 1 << 16
+COMMON_SHINGLE = 2          # from this many occurrences on, shingles stand behind all others
+SLOT_BITS = 25              # fixes the size of the table of common shingles that all tasks get
+BLOCK_BITS = 12             # shingles are counted in 2^12 groups of equal size
+KEY_BITS = 28               # further bits that tell the shingles of a group apart
+LISTED_AT_ONCE = 2_000_000
 PIVOT_ROUNDS = 2
 DOCUMENT = "doc_id long, n_shingles long, set_a long, set_b long, window array<long>"
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counters of the shingles of one task's documents, in blocks."""
-    counts = np.zeros(1 << COUNTER_BITS, np.uint32)
-    for batch in batches:
-        for _, data, offsets in chunks(batch["text"]):
-            _, found = shingles(data, offsets, SHINGLE_WORDS)
-            slots, n = np.unique(found & np.uint64(len(counts) - 1), return_counts=True)
-            counts[slots] += n.astype(np.uint32)
-    if counts.any():
-        blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, COUNTER_BLOCK)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks])], ["block", "counts"])
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first 40 bits of all shingles, as sorted gaps per block: about three bytes for each shingle."""
+    def blocks(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(found) >> np.uint64(24))
+        ends = np.searchsorted(keys, np.arange((1 << BLOCK_BITS) + 1, dtype=np.uint64) << np.uint64(KEY_BITS))
+        keys = (keys & np.uint64((1 << KEY_BITS) - 1)).astype(np.uint32)
+        used = np.flatnonzero(np.diff(ends))
+        gaps = [np.diff(keys[ends[i]:ends[i + 1]], prepend=np.uint32(0)) for i in used]
+        return pa.RecordBatch.from_arrays(      # equal places of all gaps stand together, so that zeros compress
+            [pa.array(used, pa.int32()), pa.array([g.view(np.uint8).reshape(-1, 4).T.tobytes() for g in gaps], pa.binary())], ["block", "gaps"])
 
-
-def _add_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
+    held, size = [], 0
     for batch in batches:
-        for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-            mine = total.setdefault(block, np.zeros(COUNTER_BLOCK, np.uint64))
-            mine += np.frombuffer(counts.as_buffer(), np.uint8)
-    for block, counts in total.items():
-        steps = (8 * np.log2(counts + 1.0)).clip(0, 255).astype(np.uint8)
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([steps.tobytes()])], ["block", "steps"])
-
-
-def shingle_counters(texts: DataFrame) -> np.ndarray:
-    """How common shingles are over all documents: 2^22 counters on a logarithmic scale, 4 MB."""
-    parts = texts.mapInArrow(_count_shingles, "block int, counts binary").repartition("block")
-    table = np.zeros((1 << COUNTER_BITS) // COUNTER_BLOCK * COUNTER_BLOCK, np.uint8)
-    for row in parts.mapInArrow(_add_counters, "block int, steps binary").collect():
-        table[row.block * COUNTER_BLOCK:(row.block + 1) * COUNTER_BLOCK] = np.frombuffer(row.steps, np.uint8)
-    return table
+        for _, data, offsets in chunks(batch["text"]):
+            held.append(shingles(data, offsets, SHINGLE_WORDS)[1])
+            size += len(held[-1])
+            if size >= LISTED_AT_ONCE:
+                yield blocks(held)
+                held, size = [], 0
+    if size:
+        yield blocks(held)
+
+
+def _rank_common(rows: pa.Table) -> pa.Table:
+    """Slots of one block: 0, or how common the most common shingle of the slot is, in half powers of two."""
+    keys = [np.cumsum(np.frombuffer(g.as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.uint32)
+            for g in rows["gaps"]]
+    keys = np.sort(np.concatenate(keys))
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    count = np.diff(np.append(first, len(keys)))
+    common = count >= COMMON_SHINGLE
+    ranks = np.zeros(1 << (SLOT_BITS - BLOCK_BITS), np.uint8)
+    np.maximum.at(ranks, keys[first[common]] >> np.uint32(KEY_BITS + BLOCK_BITS - SLOT_BITS), (2 * np.log2(count[common])).astype(np.uint8))
+    return pa.table({"block": rows["block"][:1], "ranks": pa.array([ranks.tobytes()] if common.any() else [None], pa.binary())})
+
+
+def common_shingles(texts: DataFrame) -> np.ndarray:
+    """Ranks of common shingles by exact frequency over all documents, in a table of fixed size (32 MB).
+
+    Shingles met only once take no room in it, however many there are.
+    """
+    table = np.zeros((1 << BLOCK_BITS, 1 << (SLOT_BITS - BLOCK_BITS)), np.uint8)
+    found = (texts.mapInArrow(_list_shingles, "block int, gaps binary")
+             .groupBy("block").applyInArrow(_rank_common, "block int, ranks binary").where("ranks is not null"))
+    for row in found.collect():
+        table[row.block] = np.frombuffer(row.ranks, np.uint8)
+    return table.ravel()
 
 
-def _windows(counters):
+def _windows(ranks):
     """Per document: size and identity of its shingle set, and the regions that it belongs to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = counters.value
+        table = ranks.value
         for batch in batches:
             ids = batch["doc_id"]
             for row, data, offsets in chunks(batch["text"]):
@@ -86,7 +104,7 @@ def _windows(counters):
                     if n:
                         a[i], b[i] = mix(own).sum(), mix(own ^ np.uint64(SIMILAR_PERCENT)).sum()
                         lost = n - (n * SIMILAR_PERCENT + 99) // 100
-                        order = table[own & np.uint64(len(table) - 1)].astype(np.uint64) << np.uint64(56)
+                        order = table[own >> np.uint64(64 - SLOT_BITS)].astype(np.uint64) << np.uint64(56)
                         order |= own >> np.uint64(8)
                         own = np.sort(np.partition(order, lost)[:lost + 1])
                     regions.append(own.view(np.int64))
@@ -224,8 +242,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    counters = spark.sparkContext.broadcast(shingle_counters(texts))
-    known = texts.mapInArrow(_windows(counters), DOCUMENT).checkpoint()
+    ranks = spark.sparkContext.broadcast(common_shingles(texts))
+    known = texts.mapInArrow(_windows(ranks), DOCUMENT).checkpoint()
     same = ["set_a", "set_b", "n_shingles"]
     classes = (known.where("n_shingles > 0").groupBy(same)
                .agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")).checkpoint())
