@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,28 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 FILTER_BITS = 27             # a filter of 2^27 bits takes 16 MB, whatever it is built from
 FILTER_BLOCK = 1 << 15
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Pass at most ``rows`` rows at once between the JVM and Python in jobs that run inside this block.
+
+    Whole texts are long: the default of 10,000 rows takes tens of megabytes on both sides of every task.
+    """
+    before = spark.conf.get(BATCH_ROWS)
+    if int(before) <= 0 or int(before) > rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 def join_by_size(left: DataFrame, right: DataFrame, on: str | list[str], how: str,
                  max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join with ``right`` broadcast when it has at most ``max_rows`` rows, else shuffled.

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.components import connected_components
-from wattline.llm.frames import join_by_size, key_filter, may_contain, read_table
+from wattline.llm.frames import join_by_size, key_filter, may_contain, read_table, small_batches
 from wattline.llm.text import chunks, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -33,7 +33,7 @@ COMMON_SHINGLE = 2          # from this many occurrences on, shingles stand behi
 SLOT_BITS = 25              # fixes the size of the table of common shingles that all tasks get
 BLOCK_BITS = 12             # shingles are counted in 2^12 groups of equal size
 KEY_BITS = 28               # further bits that tell the shingles of a group apart
-LISTED_AT_ONCE = 2_000_000
+LISTED_AT_ONCE = 500_000
 PIVOT_ROUNDS = 2
 DOCUMENT = "doc_id long, n_shingles long, set_a long, set_b long, window array<long>"
 
@@ -240,8 +240,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shingles and links with nothing.  Rows without a doc_id keep a null component; a repeated
     doc_id gives one row per input row.  Other columns of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    with small_batches(docs.sparkSession):
+        return _join(docs.select(F.col("doc_id").cast("long"), "text"))
+
+
+def _join(texts: DataFrame) -> DataFrame:
+    spark = texts.sparkSession
     ranks = spark.sparkContext.broadcast(common_shingles(texts))
     known = texts.mapInArrow(_windows(ranks), DOCUMENT).checkpoint()
     same = ["set_a", "set_b", "n_shingles"]
