@@ -268,6 +268,16 @@ def test_fetch_retries_and_reads_payloads(spark):
     assert sorted(r.node_id for r in rows) == ["n-flaky", "n-ok"]
 
 
+def test_upsert_after_an_empty_first_batch(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("upsert") / "table")
+    schema = "k string, v double, day date"
+    day = dt.date(2026, 4, 1)
+    assert upsert(spark, spark.createDataFrame([], schema), path, "day", newest_wins(["k"])).count() == 0
+    upsert(spark, spark.createDataFrame([("a", 1.0, day)], schema), path, "day", newest_wins(["k"]))
+    upsert(spark, spark.createDataFrame([], schema), path, "day", newest_wins(["k"]))
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("a", 1.0, day)]
+
+
 def test_envelopes_keep_every_measurement(spark, sf001):
     import json
 

@@ -23,7 +23,10 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # a folder without rows has no schema
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -64,7 +67,7 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, partition_by: str,
     if stored is None:
         # A new table is exactly the batch: write it once and read it back.
         write_partitioned(new, path, partition_by)
-        return spark.read.parquet(path).select(*new.columns)
+        return spark.read.schema(new.schema).parquet(path).select(*new.columns)
     new = new.checkpoint(eager=True)
     touched = [r[0] for r in new.select(partition_by).distinct().collect()]
     if not touched:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattline.operators.ordered import number_rows
 from wattline.operators.readings import merge_partial_readings as merge_readings
 from wattline.operators.tables import newest_wins, upsert
 from wattline.plans.inputs import MEASUREMENT_COLUMNS, meter_rows, meter_rows_from, registry
@@ -222,8 +223,10 @@ def common_span(spark: SparkSession, base: str) -> DataFrame:
                         F.max("first_ts").over(w).alias("common_start"))
 
 
-def pack_envelopes(spark: SparkSession, base: str, size: int = 25) -> DataFrame:
-    """Nest measurements under their node in packets of at most ``size`` readings.
+def pack_envelopes(spark: SparkSession, base: str, size: int = 25,
+                   path: str | None = None) -> DataFrame:
+    """Nest measurements under their node in packets of at most ``size`` readings
+    and write one envelope per packet.
 
     Packets are numbered from a dense rank of the node's distinct times, so a
     reading never straddles two packets; the nesting is one aggregation keyed
@@ -231,9 +234,8 @@ def pack_envelopes(spark: SparkSession, base: str, size: int = 25) -> DataFrame:
     """
     rows = meter_rows(spark, base)
     stamps = rows.select("node_id", "ts").distinct()
-    numbered = stamps.withColumn(
-        "packet_no", F.floor((F.row_number().over(
-            Window.partitionBy("node_id").orderBy("ts")) - 1) / size).cast("long"))
+    numbered = (number_rows(stamps, "node_id", ["ts"], F.to_date("ts"))
+                .select("node_id", "ts", F.floor(F.col("pos") / size).cast("long").alias("packet_no")))
     packed = rows.join(numbered, ["node_id", "ts"])
     measurement = F.struct(
         F.col("ts").alias("_ts"), F.col("sensor_id").alias("sensorid"),
@@ -249,7 +251,9 @@ def pack_envelopes(spark: SparkSession, base: str, size: int = 25) -> DataFrame:
     ms = F.transform("ms", lambda m: m.dropFields("_ts"))
     node = F.struct(F.col("node_id").alias("id"), F.col("node_id").alias("name"),
                     "lat", "lng", ms.alias("measurements"))
-    return grouped.select("node_id", "packet_no", "n_records", "n_measurements",
-                          "first_ts", "last_ts",
-                          F.to_json(F.array(F.struct(node.alias("node")))).alias("envelope"))
+    out = table_path(spark, "meter_envelopes", path, namespace_of(base))
+    grouped.select("node_id", "packet_no", "n_records", "n_measurements", "first_ts", "last_ts",
+                   F.to_json(F.array(F.struct(node.alias("node")))).alias("envelope")
+                   ).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
