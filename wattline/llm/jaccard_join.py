@@ -221,14 +221,12 @@ def similarity_links(sets: DataFrame, regions: DataFrame) -> DataFrame:
     left, right = (rows.select("region", *(F.col(c).alias(c + s) for c in ("doc", "n", "place", "label", "distance"))) for s in "xy")
     window = 1 - SIMILAR_PERCENT / 100 + 1e-9
     common = F.ceil((F.col("nx") + F.col("ny")) * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT) - 1e-9)    # shingles that linked sets share
+    # the first shingle that both have stands no further back than this, so no other region needs to name the pair
     first = (F.col("placex") <= F.col("nx") - common + 1) & (F.col("placey") <= F.col("ny") - common + 1)
-    inside = F.ceil(F.greatest("nx", "ny") * SIMILAR_PERCENT / 100 - 1e-9)
-    pair = [F.col("docx").alias("x"), F.col("docy").alias("y"), "nx", "ny"]
     rest = (left.join(right, "region")
-            .where((F.col("docx") < F.col("docy")) & (F.col("labelx") != F.col("labely")) & _sizes_allow("nx", "ny"))
+            .where((F.col("docx") < F.col("docy")) & (F.col("labelx") != F.col("labely")) & _sizes_allow("nx", "ny") & first)
             .where(F.coalesce(F.abs(F.col("distancex") - F.col("distancey")) <= window, F.lit(True)))
-            .groupBy(*pair).agg(F.count("*").alias("shared"), F.max(first).alias("early"))
-            .where(F.col("early") & (F.col("shared") > common - inside)).select("x", "y", "nx", "ny"))
+            .select(F.col("docx").alias("x"), F.col("docy").alias("y"), "nx", "ny").distinct())
     return links.union(_measure(rest, sets).where("linked").select("x", "y"))
 
 
