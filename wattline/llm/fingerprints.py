@@ -17,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.components import connected_components
-from wattline.llm.frames import read_table
+from wattline.llm.components import connected_components, forest
+from wattline.llm.frames import brief_shuffles, join_by_size, read_table, small_batches
+from wattline.llm.text import mix
 
 SAMPLES = 128
 BAND = 4                     # sampled steps in a band
 LIKE = 0.4                   # share of equal samples that makes near copies
 PERIOD = 1 << 14             # steps after which the coins repeat
+SHARE_ROWS = 400_000         # fingerprints, about, that are compared in one place
+PAIRS_AT_ONCE = 1 << 14
 
 _rng = np.random.default_rng(20240611)
 COINS = _rng.integers(0, 2, (PERIOD, 256), dtype=np.int64)
@@ -142,24 +145,98 @@ def _ranges(heads: np.ndarray):
     return run
 
 
-def near_copies(prints: DataFrame, like: float = LIKE) -> DataFrame:
-    """(fingerprint, component) of different fingerprints; near copies share a component.
+def _shares(prints: np.ndarray, band: int, shares: int) -> np.ndarray:
+    """The share of the work that each fingerprint's value of a band belongs to."""
+    value = np.ascontiguousarray(prints[:, BAND * band:BAND * (band + 1)]).view(np.uint32)[:, 0]
+    return (mix(value + np.uint64((band + 1) << 32)) % np.uint64(shares)).astype(np.int64)
+
+
+def _prints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros((0, SAMPLES), np.uint8), *(
+        np.frombuffer(c.buffers()[1], np.uint8)[:(c.offset + len(c)) * SAMPLES].reshape(-1, SAMPLES)[c.offset:]
+        for c in (x.cast(pa.binary(SAMPLES)) for x in getattr(column, "chunks", [column])) if len(c))])
+
+
+def _deal(shares: int):
+    """Send each fingerprint once to every share that one of its bands belongs to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = _prints(batch["print"])
+            share = np.sort(np.stack([_shares(prints, b, shares) for b in range(SAMPLES // BAND)], 1), 1)
+            new = np.ones(share.shape, bool)
+            new[:, 1:] = share[:, 1:] != share[:, :-1]
+            rows = pa.array(np.nonzero(new)[0])
+            yield pa.RecordBatch.from_arrays([pa.array(share[new]), batch["id"].take(rows), batch["print"].take(rows)], ["share", "id", "print"])
+    return run
+
+
+def _near(prints: np.ndarray, a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which of the pairs have at least so many equal samples."""
+    out = np.zeros(len(a), bool)
+    for i in range(0, len(a), PAIRS_AT_ONCE):
+        part = slice(i, i + PAIRS_AT_ONCE)
+        equal = (prints[a[part]] == prints[b[part]]).view(np.uint64).sum(1)      # eight sums of up to 16, one in each byte
+        out[part] = equal * np.uint64(0x0101010101010101) >> np.uint64(56) >= least
+    return out
+
 
-    Candidates share a band of samples; each is compared with one fingerprint of its band, and
-    linked when at least ``like`` of all samples are equal.
+def _link(shares: int, least: float):
+    """(u, v) joins each fingerprint to the smallest one that near copies within this share lead to.
+
+    Members of a band value are compared with the next one, then with the one after it, and so on;
+    those that are already joined need no comparison, so a large group of near copies takes few.
     """
-    different = prints.select("fingerprint").distinct().withColumn("id", F.xxhash64("fingerprint"))
-    bands = F.array(*(F.struct(F.lit(i).alias("band"), F.substring("fingerprint", 2 * BAND * i + 1, 2 * BAND).alias("value"))
-                      for i in range(SAMPLES // BAND)))
-    rows = different.select("id", "fingerprint", F.explode(bands).alias("b")).select("id", "fingerprint", "b.band", "b.value")
-    first = rows.groupBy("band", "value").agg(F.min_by("fingerprint", "id").alias("other"), F.min("id").alias("v"))
-    pairs = rows.join(first, ["band", "value"]).where("id != v").select(F.col("id").alias("u"), "v", "fingerprint", "other").distinct()
-    equal = sum(((F.substring("fingerprint", 2 * k + 1, 2) == F.substring("other", 2 * k + 1, 2)).cast("int") for k in range(SAMPLES)), F.lit(0))
-    parts = connected_components(pairs.where(equal >= like * SAMPLES))
-    return (different.join(parts, different.id == parts.node, "left")
-            .select("fingerprint", F.coalesce("component", "id").alias("component")))
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, prints = rows["id"].to_numpy(), _prints(rows["print"])
+        label = ids.copy()
+        for band in range(SAMPLES // BAND):
+            mine = np.flatnonzero(_shares(prints, band, shares) == key[0].as_py())
+            value = np.ascontiguousarray(prints[mine, BAND * band:BAND * (band + 1)]).view(np.uint32)[:, 0]
+            order = np.lexsort((label[mine], value))
+            mine, value = mine[order], value[order]
+            at, step = np.arange(len(mine)), 1
+            while len(at := at[:np.searchsorted(at, len(mine) - step)]) and len(at := at[value[at] == value[at + step]]):
+                a, b = mine[at], mine[at + step]
+                apart = label[a] != label[b]
+                a, b = a[apart], b[apart]
+                near = _near(prints, a, b, least)
+                if near.any():
+                    old, new = forest(label[a[near]], label[b[near]])
+                    place = np.minimum(np.searchsorted(old, label), len(old) - 1)
+                    label = np.where(old[place] == label, new[place], label)
+                step += 1
+        joined = label != ids
+        return pa.table({"u": ids[joined], "v": label[joined]})
+    return run
+
+
+def _linked(prints: DataFrame, like: float) -> DataFrame:
+    """(node, component) of near copies, by the hash of their fingerprint; the smallest has no row."""
+    spark = prints.sparkSession
+    different = prints.select("fingerprint").distinct().select(F.xxhash64("fingerprint").alias("id"), F.unhex("fingerprint").alias("print")).checkpoint()
+    shares = max(int(spark.conf.get("spark.sql.shuffle.partitions")), different.count() * (SAMPLES // BAND) // SHARE_ROWS)
+    dealt = different.mapInArrow(_deal(shares), "share long, id long, print binary")
+    return connected_components(dealt.groupBy("share").applyInArrow(_link(shares, like * SAMPLES), "u long, v long"))
+
+
+def with_components(prints: DataFrame, like: float = LIKE) -> DataFrame:
+    """``prints`` with a further column ``component``, which near copies share.
+
+    Fingerprints are linked when they share a band of samples and at least ``like`` of all samples
+    are equal; links join components.  ``prints`` is read twice and should be stored.
+    """
+    parts = _linked(prints, like).select(F.col("node").alias("id"), "component")
+    return (join_by_size(prints.withColumn("id", F.xxhash64("fingerprint")), parts, "id", "left")
+            .select(*prints.columns, F.coalesce("component", "id").alias("component")))
+
+
+def near_copies(prints: DataFrame, like: float = LIKE) -> DataFrame:
+    """(fingerprint, component) of different fingerprints; near copies share a component."""
+    return with_components(prints.select("fingerprint").distinct().checkpoint(), like)
 
 
 def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts."""
-    return fingerprints(read_table(spark, sf_dir, "documents"))
+    """Fingerprints of all documents and of their edited texts, and which documents are near copies."""
+    with brief_shuffles(spark), small_batches(spark, 4000):
+        prints = fingerprints(read_table(spark, sf_dir, "documents")).checkpoint()
+    return with_components(prints)

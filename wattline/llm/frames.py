@@ -14,6 +14,7 @@ BROADCAST_ROWS = 500_000
 FILTER_BITS = 27             # a filter of 2^27 bits takes 16 MB, whatever it is built from
 FILTER_BLOCK = 1 << 15
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -35,6 +36,20 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
         spark.conf.set(BATCH_ROWS, before)
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove shuffle files as soon as the query that wrote them ends, for queries built and stored inside this block.
+
+    Shuffled texts otherwise stay on disk, beside what was stored, until the JVM next collects garbage.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def join_by_size(left: DataFrame, right: DataFrame, on: str | list[str], how: str,
                  max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join with ``right`` broadcast when it has at most ``max_rows`` rows, else shuffled.
