@@ -4,8 +4,9 @@ Addresses and numbers (the protected entities) are found by their form.  A term
 up beside one entity, and hardly anywhere else, reveals it even when the entity itself is removed.
 How much it reveals is the pointwise mutual information of term and entity as a share of the
 entity's own information content: 1 means that the term identifies the entity.  Terms above the
-disclosure threshold are generalised, and removed where they reveal nearly everything.  Contexts
-that are copies of each other count once, so a copied document gives nothing away by being copied.
+disclosure threshold are generalised, and removed where they reveal nearly everything.  All counts
+are of different texts, and a term must stand beside the entity in several different contexts, so a
+copied document neither gives anything away by being copied nor hides what others give away.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
+WORD = re.compile(r"[^ \t-\r]+")
+
 CONTEXT_WORDS = 8            # on either side of an entity
 LEAST_CONTEXTS = 3           # different contexts in which a term must stand beside an entity
 GENERALISE, REMOVE = 0.85, 0.97
@@ -69,13 +72,19 @@ def _joined(spans: list[tuple[int, int, int]], kinds: tuple[str, ...]) -> str:
     return ",".join(f"{kinds[k]}:{s}:{e}" for k, s, e in spans)
 
 
+def _inside_word(text: str, at: int) -> bool:
+    """Whether a word goes on across this place."""
+    return 0 < at < len(text) and WORD.fullmatch(text[at - 1:at + 1]) is not None
+
+
 def _contexts(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Each entity with the words around it, entities and numbers left out."""
     reach, out = 40 * CONTEXT_WORDS, []
     for _, start, end in spans:
-        before = text[max(0, start - reach):start].translate(FOLD).split(" ")[1:][-CONTEXT_WORDS:]
-        after = text[end:end + reach].translate(FOLD).split(" ")[:-1][:CONTEXT_WORDS]
-        words = sorted({w for part in before + after for w in part.split() if len(w) > 2 and not re.search(r"[0-9@]", w)})
+        first, last = max(0, start - reach), end + reach
+        before, after = WORD.findall(text[first:start].translate(FOLD)), WORD.findall(text[end:last].translate(FOLD))
+        before, after = before[_inside_word(text, first):], after[:len(after) - _inside_word(text, last)]
+        words = sorted({w for w in before[-CONTEXT_WORDS:] + after[:CONTEXT_WORDS] if len(w) > 2 and not re.search(r"[0-9@]", w)})
         out.append({"entity": text[start:end].translate(FOLD), "terms": words})
     return out
 
@@ -91,9 +100,9 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             contexts.append(_contexts(text, found))
         table = np.array(counts, np.int64).reshape(-1, len(KINDS))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *(pa.array(table[:, k]) for k in range(len(KINDS))), pa.array(spans, pa.string()),
+            [batch["doc_id"], batch["same"], *(pa.array(table[:, k]) for k in range(len(KINDS))), pa.array(spans, pa.string()),
              pa.array(contexts, pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.string()))])))],
-            ["doc_id", *(f"n_{k}" for k in KINDS), "base", "contexts"])
+            ["doc_id", "same", *(f"n_{k}" for k in KINDS), "base", "contexts"])
 
 
 def _hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,10 +113,11 @@ def _hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_words(wanted):
-    """In how many texts each word stands; only the wanted ones where their list is short."""
+    """The weight of the texts in which each word stands; only the wanted ones where their list is short."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in chunks(batch["text"]):
+            weight = batch["weight"].to_numpy()
+            for row, data, offsets in chunks(batch["text"]):
                 owner, words = word_hashes(data, offsets)
                 if wanted is not None:
                     mine = np.isin(words, wanted.value)
@@ -115,24 +125,31 @@ def _count_words(wanted):
                 order = np.lexsort((owner, words))
                 owner, words = owner[order], words[order]
                 new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (words[1:] != words[:-1])])[:len(words)]
-                found, n = np.unique(words[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
+                found, place = np.unique(words[new], return_inverse=True)
+                n = np.bincount(place, weight[row + owner[new]], len(found))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.float64())], ["word", "n"])
     return run
 
 
 def disclosing_terms(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) of terms that reveal an entity; disclosure runs up to 1."""
-    places = (contexts.select(F.explode("contexts").alias("c")).select("c.entity", "c.terms")
-              .groupBy("entity", F.xxhash64("terms").alias("context")).agg(F.first("terms").alias("terms")))
-    together = (places.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-                .agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS).checkpoint())
+    """(entity, term, disclosure) of terms that reveal an entity; disclosure runs up to 1.
+
+    Both tables name equal texts by equal values of ``same``; each of n copies weighs 1/n.
+    """
+    places = (contexts.select("same", F.explode("contexts").alias("c")).select("same", "c.entity", "c.terms", F.xxhash64("c.terms").alias("context"))
+              .groupBy("entity", "context", "same").agg(F.first("terms").alias("terms")))
+    together = (places.select("entity", "context", "same", F.explode("terms").alias("term")).groupBy("entity", "term")
+                .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("same").alias("together"))
+                .where(F.col("contexts") >= LEAST_CONTEXTS).checkpoint())
     words = together.select("term").distinct().mapInArrow(_hash_terms, "term string, word long").checkpoint()
     few = words.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     wanted = texts.sparkSession.sparkContext.broadcast(
         np.array([r.word for r in words.collect()], np.int64).view(np.uint64)) if few else None
-    seen = texts.mapInArrow(_count_words(wanted), "word long, n long").groupBy("word").agg(F.sum("n").alias("everywhere"))
-    entities = places.groupBy("entity").agg(F.count("*").alias("alone"))
-    documents = texts.count()
+    copies = contexts.groupBy("same").agg(F.count("*").alias("n")).where("n > 1").select("same", (1 / F.col("n")).alias("weight")).checkpoint()
+    weighted = join_by_size(texts, copies, "same", "left").select("text", F.coalesce("weight", F.lit(1.0)).alias("weight"))
+    seen = weighted.mapInArrow(_count_words(wanted), "word long, n double").groupBy("word").agg(F.round(F.sum("n")).alias("everywhere"))
+    entities = places.groupBy("entity").agg(F.countDistinct("same").alias("alone"))
+    documents = contexts.select("same").distinct().count()
     information = -F.log2(F.least("alone", F.lit(documents)) / F.lit(documents + 1))
     share = F.least(F.col("together") / F.col("everywhere"), F.lit(1.0))
     return (together.join(words, "term").join(seen, "word").join(entities, "entity")
@@ -145,7 +162,7 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for text, terms in zip(batch["text"], batch["terms"].to_pylist()):
             level = {t["term"]: 5 if t["disclosure"] >= REMOVE else 4 for t in terms}
-            found = [(level[w], *m.span()) for m in re.finditer(r"[^ \t-\r]+", text.as_py() or "") if (w := m[0].translate(FOLD)) in level]
+            found = [(level[w], *m.span()) for m in WORD.finditer(text.as_py() or "") if (w := m[0].translate(FOLD)) in level]
             out.append(_joined(sorted(found), (*KINDS, "generalise", "remove")))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.string())], ["doc_id", "more"])
 
@@ -157,9 +174,9 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     generalise, then terms to remove.  A null text counts as empty; rows without a doc_id get their
     entities only; repeated rows are each returned.  Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("same"))
     counts = ", ".join(f"n_{k} long" for k in KINDS)
-    found = texts.mapInArrow(_find, f"doc_id long, {counts}, base string, contexts array<struct<entity: string, terms: array<string>>>").checkpoint()
+    found = texts.mapInArrow(_find, f"doc_id long, same long, {counts}, base string, contexts array<struct<entity: string, terms: array<string>>>").checkpoint()
     terms = disclosing_terms(texts, found)
     marked = (found.where("doc_id is not null").select("doc_id", F.explode("contexts.entity").alias("entity")).distinct().join(terms, "entity")
               .groupBy("doc_id", "term").agg(F.max("disclosure").alias("disclosure"))
