@@ -158,7 +158,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_secrets_in(text: str, model: tuple[np.ndarray, np.ndarray]) -> tuple[list, list]:
-    """Spans (start, kind, end) of the patterns, and those that only the field found."""
+    """Spans (start, kind, end) of the patterns, and those of the field that reach beyond each of them."""
     weights, moves = model
     found, more = find_patterns(text), []
     for spans, features in chains(text):
@@ -169,7 +169,7 @@ def find_secrets_in(text: str, model: tuple[np.ndarray, np.ndarray]) -> tuple[li
                 start = None
             if tag != OUTSIDE:
                 start, end = s if start is None else start, e
-    return found, [t for t in more if not any(t[0] < e and s < t[2] for s, _, e in found)]
+    return found, [t for t in more if not any(s <= t[0] and t[2] <= e for s, _, e in found)]
 
 
 def _scan(model):
@@ -199,8 +199,8 @@ def fit(texts: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> tuple[np.ndarray,
 def secret_spans(docs: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> DataFrame:
     """(doc_id, n_assign, n_access, n_hex, base_sha256, spans) of every document.
 
-    ``spans`` lists kind:start:end in code points in the order of their places; what only the field
-    found is ``tagged``.  A null text counts as empty; repeated rows are each returned; other columns
+    ``spans`` lists kind:start:end in code points in the order of their places; what the field
+    found is ``tagged``, and may overlap a pattern that covers only a part of it.  A null text counts as empty; repeated rows are each returned; other columns
     are ignored.  At most ``sampled`` documents train the field.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
