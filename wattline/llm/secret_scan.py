@@ -1,17 +1,19 @@
 """Finds secrets: well-known forms by pattern, others by a linear-chain conditional random field.
 
-The field tags tokens as begin, inside or outside of a secret from their shape, the words before
-them and what the file looks like; Viterbi decoding finds the best tags.  Tokens without a digit are
-always outside, so a text falls into short chains between them that are decoded exactly and alone.
-Training takes the pattern matches of a bounded sample of documents as labels.
+The field tags every token as begin, inside or outside of a secret from its shape, the words before
+it and what the file looks like; Viterbi decoding finds the best tags.  A text falls into chains at
+line ends and marks; chains in which no token can outweigh being outside need no decoding.
+Training takes the pattern matches of a bounded sample of documents as labels.  A secret need not
+hold digits, so each match is also shown with letters in their place.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -27,13 +29,20 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-TOKEN = re.compile(r"(?<![^\s\"'`<>(),;])[^\s\"'`<>(),;0-9]*+[0-9][^\s\"'`<>(),;]*+")
-LEADING = re.compile(r"(?i)(?:pass|pwd|secret|token|key|auth|bearer|credential|private)[^\s]{0,12}[\s\"'`:=(]{0,6}$")
+TOKEN = re.compile(r"[^\s\"'`<>(),;]+")
+WORDS = "(?i:pass|pwd|secret|token|key|auth|bearer|credential|private)"
+LEADING_WORD = re.compile(WORDS)
+LEADING = re.compile(WORDS + r"[^\s]{0,12}[\s\"'`:=(]{0,6}$")
+NAMED = re.compile(WORDS + r"[^\s:=]{0,12}[:=].")
+LETTERS = str.maketrans("0123456789", "QzXkVwJyKq")
 PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "ghs_", "sk_", "sk-", "pk_", "rk_", "xoxb-", "xoxp-", "AIza", "eyJ", "glpat-", "SG.")
 OUTSIDE, BEGIN, INSIDE = range(3)
 LONGEST_CHAIN = 4096         # longer chains are decoded in parts of so many tokens
-SAMPLED_DOCUMENTS = 4000     # at most so many documents with digits train the field
-SAMPLED_CHAINS = 20_000      # and at most so many of their chains
+SAMPLED_DOCUMENTS = 4000     # at most so many documents train the field
+SAMPLED_CHAINS = 20_000      # and at most so many pieces of their chains
+PIECE = 8                    # tokens in such a piece
+PLAIN_PIECES = 16            # one in so many pieces without digits, secrets or leading words is taken
+CACHED_TOKENS = 1 << 16
 STEPS, RATE, DECAY = 150, 0.2, 1e-3
 
 
@@ -51,33 +60,48 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{(*KINDS, 'tagged')[k]}:{s}:{e}" for s, k, e in spans)
 
 
-def _features(text: str, start: int, end: int, code: float) -> list[float]:
-    """What the field looks at: shape of the token, the words before it, and the file."""
-    token = text[start:end].strip(".:=")
+def _shape(token: str) -> list[float]:
+    """What the field sees in a token itself."""
+    named, token = (":" in token or "=" in token) and bool(NAMED.search(token)), token.strip(".:=")
     n = max(1, len(token))
-    upper, lower, digit = (sum(map(f, token)) for f in (str.isupper, str.islower, str.isdigit))
-    counts = Counter(token).values()
-    entropy = -sum(c / n * math.log2(c / n) for c in counts)
-    kinds = ["d" if c.isdigit() else "a" if c.isalpha() else "." for c in token]
-    switches = sum(a != b for a, b in zip(kinds, kinds[1:])) / n
-    before = text[max(0, start - 32):start]
-    return [1, n >= 12, n >= 20, n >= 32, n > 200, entropy / 5, entropy > 3.2, switches, digit == n, digit / n > 0.5,
-            bool(upper and lower and digit), all(c in "0123456789abcdefABCDEF" for c in token), token.startswith(PREFIXES),
-            "@" in token or "://" in token, token.count(".") > 1, not token.isascii(), bool(LEADING.search(before)),
-            before[-1:] in ("\"", "'", "="), code]
-
-
-def chains(text: str) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
-    """Tokens with a digit that follow each other, with their features."""
-    marks = sum(map(text.count, "=;{}")) / max(1, len(text))
+    entropy = -sum(c / n * math.log2(c / n) for c in map(token.count, set(token)))
+    upper = lower = digit = switches = rises = 0
+    if not (token.isalpha() and token[1:].islower()):        # ordinary words have none of these
+        upper, lower, digit = (sum(map(f, token)) for f in (str.isupper, str.islower, str.isdigit))
+        kinds = ["d" if c.isdigit() else "a" if c.isalpha() else "." for c in token]
+        switches = sum(a != b for a, b in zip(kinds, kinds[1:])) / n
+        rises = sum(a.islower() and b.isupper() for a, b in zip(token, token[1:]))
+    return [1, n >= 12, n >= 20, n >= 32, n > 200, entropy / 5, entropy > 3.2, switches, digit == n, digit / n > 0.5, digit > 0,
+            bool(upper and lower and digit), rises > 1, rises / n, all(c in "0123456789abcdefABCDEF" for c in token),
+            token.startswith(PREFIXES), "@" in token or "://" in token, token.count(".") > 1, not token.isascii(), named]
+
+
+SHAPES = len(_shape(""))     # features of the token; three more tell what stands around it
+
+
+def chains(text: str) -> Iterator[tuple[list[tuple[int, int]], list[tuple[bool, bool]]]]:
+    """Tokens that follow each other, each with whether a leading word and whether a quotation mark stands before it."""
+    leading, at, end = [m.start() for m in LEADING_WORD.finditer(text)], 0, 0
     spans: list[tuple[int, int]] = []
+    before: list[tuple[bool, bool]] = []
     for m in TOKEN.finditer(text):
-        if spans and (text[spans[-1][1]:m.start()].strip(" \t\"'") or len(spans) >= LONGEST_CHAIN):
-            yield spans, np.array([_features(text, *s, min(1, 50 * marks)) for s in spans], float)
-            spans = []
-        spans.append(m.span())
+        start = m.start()
+        if spans and (text[end:start] != " " and text[end:start].strip(" \t\"'") or len(spans) >= LONGEST_CHAIN):
+            yield spans, before
+            spans, before = [], []
+        while at < len(leading) and leading[at] < start:
+            at += 1
+        led = at > 0 and leading[at - 1] > start - 48 and LEADING.search(text[max(0, start - 32):start]) is not None
+        end = m.end()
+        spans.append((start, end))
+        before.append((led, start > 0 and text[start - 1] in "\"'"))
     if spans:
-        yield spans, np.array([_features(text, *s, min(1, 50 * marks)) for s in spans], float)
+        yield spans, before
+
+
+def _code(text: str) -> float:
+    """How much the text looks like code or settings, up to 1."""
+    return min(1, 50 * sum(map(text.count, "=;{}")) / max(1, len(text)))
 
 
 def viterbi(scores: np.ndarray, moves: np.ndarray) -> list[int]:
@@ -107,7 +131,7 @@ def _allowed(moves: np.ndarray) -> np.ndarray:
 
 def train(examples: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Weights [feature, tag] and moves [tag, tag] of greatest likelihood, by gradient ascent."""
-    width = examples[0][0].shape[1] if examples else len(_features("0", 0, 1, 0))
+    width = examples[0][0].shape[1] if examples else SHAPES + 3
     weights, moves = np.zeros((width, 3)), np.zeros((3, 3))
     weights[0, OUTSIDE] = 2.0
     by_length: dict[int, list] = {}
@@ -144,40 +168,68 @@ def train(examples: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return weights, _allowed(moves)
 
 
+def _pieces(text: str) -> Iterator[tuple[list[list[float]], list[int]]]:
+    """Features and tags of the parts of a text that train the field."""
+    secret, code = [(s, e) for s, _, e in find_patterns(text)], _code(text)
+    for spans, before in chains(text):
+        hit = [any(s < e2 and s2 < e for s2, e2 in secret) for s, e in spans]
+        for i in range(0, len(spans), PIECE):
+            tokens, tags, around = [text[s:e] for s, e in spans[i:i + PIECE]], hit[i:i + PIECE], before[i:i + PIECE]
+            plain = not any(tags) and not any(led for led, _ in around) and not re.search("[0-9]", "".join(tokens))
+            if plain and crc32(" ".join(tokens).encode("utf-8", "replace")) % PLAIN_PIECES:
+                continue
+            y = [OUTSIDE if not t else INSIDE if k and tags[k - 1] else BEGIN for k, t in enumerate(tags)]
+            yield [[*_shape(t), *b, code] for t, b in zip(tokens, around)], y
+            lettered = [t.translate(LETTERS) if secret else t for t, secret in zip(tokens, tags)]
+            if lettered != tokens:
+                yield [[*_shape(t), *b, code] for t, b in zip(lettered, around)], y
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        x, y = [], []
-        for text in batch["text"]:
-            text = text.as_py()
-            secret = [(s, e) for s, _, e in find_patterns(text)]
-            for spans, features in chains(text):
-                tags = [BEGIN if any(s < e2 and s2 < e for s2, e2 in secret) else OUTSIDE for s, e in spans[:8]]
-                x.append(features[:8].ravel())
-                y.append([INSIDE if i and t == BEGIN and tags[i - 1] != OUTSIDE else t for i, t in enumerate(tags)])
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.list_(pa.int64()))], ["x", "y"])
-
-
-def find_secrets_in(text: str, model: tuple[np.ndarray, np.ndarray]) -> tuple[list, list]:
-    """Spans (start, kind, end) of the patterns, and those of the field that reach beyond each of them."""
+        pieces = [piece for text in batch["text"] for piece in _pieces(text.as_py())]
+        yield pa.RecordBatch.from_arrays([pa.array([np.array(x, float).ravel() for x, _ in pieces], pa.list_(pa.float64())),
+                                          pa.array([y for _, y in pieces], pa.list_(pa.int64()))], ["x", "y"])
+
+
+def finder(model: tuple[np.ndarray, np.ndarray]) -> Callable[[str], tuple[list, list]]:
+    """A function that gives the spans (start, kind, end) of the patterns in a text, and those of the
+    field that reach beyond each of them."""
     weights, moves = model
-    found, more = find_patterns(text), []
-    for spans, features in chains(text):
-        start = end = None
-        for (s, e), tag in zip([*spans, (0, 0)], [*viterbi(features @ weights, moves), OUTSIDE]):
-            if start is not None and tag != INSIDE:
-                more.append((start, 3, end))
-                start = None
-            if tag != OUTSIDE:
-                start, end = s if start is None else start, e
-    return found, [t for t in more if not any(s <= t[0] and t[2] <= e for s, _, e in found)]
+    over = weights[:, 1:].max(1) - weights[:, OUTSIDE]       # what a feature can at most speak for a secret
+    bonus = 2 * max(0.0, float(moves.max() - moves[OUTSIDE, OUTSIDE]))
+
+    @lru_cache(CACHED_TOKENS)
+    def score(token: str) -> tuple[float, ...]:
+        tags = np.array(_shape(token), float) @ weights[:SHAPES]
+        return float(tags[1:].max() - tags[OUTSIDE]), *tags.tolist()
+
+    def find(text: str) -> tuple[list, list]:
+        found, more, code = find_patterns(text), [], _code(text)
+        rest = bonus + code * over[-1]
+        for spans, before in chains(text):
+            scores = [score(text[s:e]) for s, e in spans]
+            if all(x[0] + rest + led * over[SHAPES] + quoted * over[SHAPES + 1] < 0 for x, (led, quoted) in zip(scores, before)):
+                continue
+            start = end = None
+            table = np.array(scores)[:, 1:] + np.array(before, float) @ weights[SHAPES:-1] + code * weights[-1]
+            for (s, e), tag in zip([*spans, (0, 0)], [*viterbi(table, moves), OUTSIDE]):
+                if start is not None and tag != INSIDE:
+                    more.append((start, 3, end))
+                    start = None
+                if tag != OUTSIDE:
+                    start, end = s if start is None else start, e
+        return found, [t for t in more if not any(s <= t[0] and t[2] <= e for s, _, e in found)]
+    return find
 
 
 def _scan(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = finder(model)
         for batch in batches:
             counts, base, spans = [], [], []
             for text in batch["text"]:
-                found, more = find_secrets_in(text.as_py() or "", model)
+                found, more = find(text.as_py() or "")
                 counts.append([sum(k == kind for _, k, _ in found) for kind in range(len(KINDS))])
                 base.append(_joined(found))
                 spans.append(_joined(sorted(found + more)))
@@ -189,9 +241,10 @@ def _scan(model):
 
 
 def fit(texts: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
-    """Train the field on at most ``sampled`` documents, most of them with something like a secret."""
+    """Train the field on at most ``sampled`` documents, three in four of them with something like a secret."""
     likely = F.col("text").rlike("AKIA[A-Z0-9]{16}|[0-9a-f]{24}") | F.col("text").contains("=")
-    sample = texts.where((likely | (F.xxhash64("text") % 64 == 0)) & (F.length("text") < 50_000)).limit(sampled)
+    short = texts.where(F.length("text") < 50_000)
+    sample = short.where(likely).limit(sampled - sampled // 4).union(short.where(~likely).limit(sampled // 4))
     rows = sample.mapInArrow(_examples, "x array<double>, y array<long>").limit(SAMPLED_CHAINS).toPandas()
     return train([(np.reshape(x, (len(y), -1)), np.array(y)) for x, y in zip(rows.x, rows.y)])
 
@@ -213,8 +266,10 @@ def redacted(docs: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> DataFrame:
     model = fit(docs.select("text"), sampled)
 
     @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: redact(t, _joined(sum(find_secrets_in(t, model), []))), na_action="ignore")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        find = finder(model)
+        for texts in batches:
+            yield texts.map(lambda t: redact(t, _joined(sum(find(t), []))), na_action="ignore")
 
     return docs.withColumn("text", clean("text"))
 
