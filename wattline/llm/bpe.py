@@ -30,7 +30,9 @@ from wattline.llm.frames import read_table
 #: The split pattern, and the same for texts of Latin characters only, spelled out for a faster engine.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾"
-LATIN_WORDS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^\s{LETTERS}{NUMBERS}]+|\s+(?!\S)|\s+")
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"      # Python's own \\s takes U+001C to U+001F too
+LATIN_WORDS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{SPACES}{LETTERS}{NUMBERS}]+|"
+                         rf"[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 NOT_LATIN = re.compile("[^\0-ɏ]")
 KNOWN_WORDS = 400_000        # encoded words that a task remembers
 KNOWN_TRANSITIONS = 600_000
