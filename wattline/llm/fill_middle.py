@@ -2,9 +2,9 @@
 
 A text is cut at two places into prefix, middle and suffix, which are then put in another order with
 a marker before each.  No text is rearranged in memory: pieces of whole units are keyed by document
-and place in the output, one shuffle brings a document's pieces together, and sorting within
-partitions puts them in order, so that they can be written or hashed as they stream by.  Sorting the
-same partitions again, by the places that the markers tell, restores the original text.
+and place in the output, and rows are repartitioned by document and sorted within partitions by that
+key, so that each output is written or hashed as its pieces stream by.  Sorting the same partitions
+again, by the places that the markers tell, restores the original text without another shuffle.
 
 A unit is a run of the letters A-Z and a-z, or any other single character.
 """
@@ -12,13 +12,12 @@ A unit is a run of the letters A-Z and a-z, or any other single character.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
 from hashlib import sha256
 from itertools import groupby
-from zlib import crc32
 
 import numpy as np
-from pyspark import RDD
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,23 +28,19 @@ ORDERS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 ORIGINAL = {PREFIX: 0, MIDDLE: 1, SUFFIX: 2}
 PLAIN_PERCENT, SPM_PERCENT = 10, 20
 PIECE_UNITS = 8192
-OUTPUT = "doc_id long, n long, form string, prefix_chars long, middle_chars long, output string"
-DIGESTS = "doc_id long, n long, form string, prefix_chars long, middle_chars long, output_sha256 string, restored_sha256 string"
-
 FACTS, PIECES, DIGEST = range(3)
 
-#: (doc_id, number of the row, kind, place): a document's facts come first, then its pieces, then the digest of its output.
-Key = tuple[int, int, int, int]
-
+#: A document's facts come first, then its pieces by place, then the digest of its output.
+KEY = ["doc_id", "number", "kind", "place"]
+FACT = "n long, form string, prefix_chars long, middle_chars long"
+RECORD = f"doc_id long, number long, kind int, place long, data binary, {FACT}"
+OUTPUT = f"doc_id long, {FACT}, output string"
+DIGESTS = f"doc_id long, {FACT}, output_sha256 string, restored_sha256 string"
 
-@dataclass(frozen=True)
-class Facts:
-    """What is known of a document besides its text."""
-    doc_id: int | None
-    n: int
-    form: str
-    prefix_chars: int | None
-    middle_chars: int | None
+NO_FACTS = (None,) * 4
+RECORD_KINDS = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+RECORD_NAMES = [*KEY, "data", "n", "form", "prefix_chars", "middle_chars"]
+BATCH_BYTES = 4 << 20
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
@@ -70,8 +65,8 @@ def choices(doc_id: int, n: int) -> tuple[int, int, str]:
     return first, last, form
 
 
-def arrange(doc_id: int | None, text: str) -> tuple[Facts, Iterator[bytes]]:
-    """A document's facts, and the pieces of its output in order."""
+def arrange(doc_id: int | None, text: str) -> tuple[tuple, Iterator[bytes]]:
+    """A document's facts (n, form, prefix_chars, middle_chars), and the pieces of its output in order."""
     data = text.encode()
     starts = unit_starts(np.frombuffer(data, np.uint8))
     n = len(starts) - 1
@@ -82,7 +77,7 @@ def arrange(doc_id: int | None, text: str) -> tuple[Facts, Iterator[bytes]]:
 
     first, last, form = choices(doc_id, n) if doc_id is not None else (0, 0, "plain")
     if not data or form == "plain" or any(marker in data for marker in MARKERS):
-        return Facts(doc_id, n, "plain", None, None), cut(0, n)
+        return (n, "plain", None, None), cut(0, n)
     spans = {PREFIX: (0, first), MIDDLE: (first, last), SUFFIX: (last, n)}
     chars = [len(data[starts[a]:starts[b]].decode()) for a, b in (spans[PREFIX], spans[MIDDLE])]
 
@@ -90,63 +85,86 @@ def arrange(doc_id: int | None, text: str) -> tuple[Facts, Iterator[bytes]]:
         for marker in ORDERS[form]:
             yield marker
             yield from cut(*spans[marker])
-    return Facts(doc_id, n, form, *chars), pieces()
+    return (n, form, *chars), pieces()
+
 
+def _batches(rows: Iterator[tuple], names: list[str], kinds: list[pa.DataType], data: int) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of a few megabytes; column ``data`` holds what is long."""
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += len(row[data] or "") + 64
+        if size > BATCH_BYTES:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*waiting), kinds)], names)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*waiting), kinds)], names)
 
-def by_document(key: Key) -> int:
-    return crc32(key[0].to_bytes(8, "little", signed=True))
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
-def _pieces(task: int, rows) -> Iterator[tuple[Key, bytes | Facts]]:
-    for number, row in enumerate(rows):
-        # Rows may repeat an id: the number keeps their pieces apart.
-        document = (row.doc_id or 0, task << 40 | number)
-        facts, pieces = arrange(row.doc_id, row.text or "")
-        yield (*document, FACTS, 0), facts
-        for place, piece in enumerate(pieces):
-            yield (*document, PIECES, place), piece
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records() -> Iterator[tuple]:
+        task = TaskContext.get().partitionId()
+        for number, (doc_id, text) in enumerate(_rows(batches)):
+            document = doc_id, task << 40 | number       # rows may repeat an id: the number keeps their pieces apart
+            facts, pieces = arrange(doc_id, text or "")
+            yield *document, FACTS, 0, None, *facts
+            for place, piece in enumerate(pieces):
+                yield *document, PIECES, place, piece, *NO_FACTS
+    return _batches(records(), RECORD_NAMES, RECORD_KINDS, 4)
 
-def output_pieces(docs: DataFrame) -> RDD:
+
+def output_pieces(docs: DataFrame) -> DataFrame:
     """Every document's facts, followed by its pieces in the order of its output."""
-    rows = docs.select(F.col("doc_id").cast("long"), "text").rdd.mapPartitionsWithIndex(_pieces)
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.getNumPartitions())
-    return rows.repartitionAndSortWithinPartitions(parts, by_document)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut, RECORD)
+    return pieces.repartition(F.coalesce("doc_id", "number")).sortWithinPartitions(*KEY)
 
 
-def _documents(records) -> Iterator[tuple[tuple[int, int], Facts, Iterator]]:
-    for document, own in groupby(records, lambda record: record[0][:2]):
-        yield document, next(own)[1], own
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, tuple, Iterator[tuple]]]:
+    """(document, facts, (kind, place, data) of what follows) of each document in turn."""
+    for document, own in groupby(_rows(batches), lambda row: row[:2]):
+        facts = next(own)[5:]
+        yield document, facts, (row[2:5] for row in own)
 
 
-def _hash_output(records) -> Iterator[tuple[Key, Facts | bytes | str]]:
+def _hash_output(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash each output as its pieces come by, and key them by their place in the original text."""
-    for document, facts, pieces in _documents(records):
-        digest, section = sha256(), 0
-        yield (*document, FACTS, 0), facts
-        for (*_, place), piece in pieces:
-            digest.update(piece)
-            if facts.form != "plain" and piece in ORIGINAL:
-                section = ORIGINAL[piece]
-            else:
-                yield (*document, PIECES, section << 40 | place), piece
-        yield (*document, DIGEST, 0), digest.hexdigest()
-
-
-def _hash_restored(records) -> Iterator[tuple]:
-    for _, facts, pieces in _documents(records):
-        digest, output = sha256(), ""
-        for (*_, kind, _), piece in pieces:
-            if kind == PIECES:
+    def records() -> Iterator[tuple]:
+        for document, facts, pieces in _documents(batches):
+            digest, section = sha256(), 0
+            yield *document, FACTS, 0, None, *facts
+            for _, place, piece in pieces:
                 digest.update(piece)
-            else:
-                output = piece
-        yield *astuple(facts), output, digest.hexdigest()
-
-
-def _write(records) -> Iterator[tuple]:
-    for _, facts, pieces in _documents(records):
-        yield *astuple(facts), b"".join(piece for _, piece in pieces).decode()
+                if facts[1] != "plain" and piece in ORIGINAL:
+                    section = ORIGINAL[piece]
+                else:
+                    yield *document, PIECES, section << 40 | place, piece, *NO_FACTS
+            yield *document, DIGEST, 0, digest.digest(), *NO_FACTS
+    return _batches(records(), RECORD_NAMES, RECORD_KINDS, 4)
+
+
+def _hash_restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for (doc_id, _), facts, pieces in _documents(batches):
+            digest, output = sha256(), b""
+            for kind, _, piece in pieces:
+                if kind == PIECES:
+                    digest.update(piece)
+                else:
+                    output = piece
+            yield doc_id, *facts, output.hex(), digest.hexdigest()
+    return _batches(rows(), ["doc_id", *RECORD_NAMES[5:], "output_sha256", "restored_sha256"],
+                    [pa.int64(), *RECORD_KINDS[5:], pa.string(), pa.string()], 5)
+
+
+def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = ((doc_id, *facts, b"".join(piece for *_, piece in pieces).decode())
+            for (doc_id, _), facts, pieces in _documents(batches))
+    return _batches(rows, ["doc_id", *RECORD_NAMES[5:], "output"], [pa.int64(), *RECORD_KINDS[5:], pa.string()], 5)
 
 
 def rearranged(docs: DataFrame) -> DataFrame:
@@ -158,16 +176,13 @@ def rearranged(docs: DataFrame) -> DataFrame:
     those without doc_id.  Repeated rows are rearranged each; other columns are ignored.  Long texts
     move in pieces.
     """
-    return docs.sparkSession.createDataFrame(output_pieces(docs).mapPartitions(_write), OUTPUT)
+    return output_pieces(docs).mapInArrow(_write, OUTPUT)
 
 
 def round_trips(docs: DataFrame) -> DataFrame:
     """As ``rearranged``, with SHA-256 of the output and of the text restored from it in place of the output."""
-    pieces = output_pieces(docs)
-    # Keys keep their documents, so this only sorts each partition again.
-    again = pieces.mapPartitions(_hash_output, preservesPartitioning=True).repartitionAndSortWithinPartitions(
-        pieces.getNumPartitions(), by_document)
-    return docs.sparkSession.createDataFrame(again.mapPartitions(_hash_restored), DIGESTS)
+    # Pieces stay in the partition of their document, which is only sorted again.
+    return output_pieces(docs).mapInArrow(_hash_output, RECORD).sortWithinPartitions(*KEY).mapInArrow(_hash_restored, DIGESTS)
 
 
 def fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
