@@ -264,7 +264,7 @@ def test_fetch_retries_and_reads_payloads(spark):
     assert (got["n-bad"].ok, got["n-bad"].attempts, got["n-bad"].status) == (False, 4, 500)
     assert (got["n-flaky"].ok, got["n-flaky"].attempts) == (True, 3)
     fetched = fetch_intervals(reqs, fetch, tries=4, partitions=1)
-    rows = read_payloads(fetched, "node_id string, stamp long, pc double").collect()
+    rows = read_payloads(fetched.withColumn("reply_id", F.unix_seconds("start")), ["pc"]).collect()
     assert sorted(r.node_id for r in rows) == ["n-flaky", "n-ok"]
 
 

@@ -72,7 +72,8 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, partition_by: str,
     touched = [r[0] for r in new.select(partition_by).distinct().collect()]
     if not touched:
         return new
-    old = stored.where(F.col(partition_by).isin(touched))
+    part = F.col(partition_by)
+    old = stored.where(part.isin([v for v in touched if v is not None]) | (part.isNull() & F.lit(None in touched)))
     merged = resolve(old.select(*new.columns), new).checkpoint(eager=True)
     write_partitioned(merged, path, partition_by)
     return new

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.operators.ordered import number_rows
+from wattline.operators.readings import combine_states
 from wattline.operators.readings import merge_partial_readings as merge_readings
 from wattline.operators.tables import newest_wins, upsert
 from wattline.plans.inputs import MEASUREMENT_COLUMNS, meter_rows, meter_rows_from, registry
 from wattline.session import table_path
+from wattline.sources.remote import read_payloads, request_outcomes
 from wattline.sources.tables import namespace_of, read_table
 
 TOTAL_CHANNELS = ["f1", "i1", "i2", "i3", "i4", "pc", "pg", "qc", "qg", "v1", "v2", "v3"]
@@ -47,6 +49,25 @@ def phase_meter_ingest(spark: SparkSession, base: str, path: str | None = None)
     return _ingest(spark, base, "phase_readings", "phase", True, "phase_measurements", path)
 
 
+def fetch_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """How each request to the meter service went: tries needed, and the reply that gave data."""
+    return request_outcomes(read_table(spark, base, "meter_replies"))
+
+
+def meter_reply_ingest(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The meter service's replies -> long measurement table.
+
+    Ranges of consecutive requests overlap, so a reading may come in several
+    replies: the earliest non-zero value of a channel stays, and later replies
+    add what was missing.  Stored readings keep their merge state, so loading
+    a reply again, or replies in another order, gives the same table.
+    """
+    readings = read_payloads(read_table(spark, base, "meter_replies"), TOTAL_CHANNELS)
+    rows = meter_rows_from(readings, registry(spark, base), read_table(spark, base, "channel_catalog"), "total")
+    out = table_path(spark, "reply_measurements", path, namespace_of(base))
+    return upsert(spark, rows, out, "day", combine_states).select(*MEASUREMENT_COLUMNS)
+
+
 def meter_reload_window(spark: SparkSession, base: str, as_of=None,
                         lookback: dt.timedelta = dt.timedelta(hours=48),
                         first_day=None, last_day=None, path: str | None = None) -> DataFrame:

@@ -6,20 +6,25 @@ bounded number of times.  Failures become rows (with status and attempts),
 never exceptions, so one bad node cannot fail the job.  ``read_payloads``
 turns response bodies into wide readings; a body is either a bare JSON array
 of records or an object holding the array under ``query_result``.
+``request_outcomes`` reports how requests went from a log of all tries.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions import json as typed
+
 FETCH_SCHEMA = ("node_id string, start timestamp, end timestamp, attempts int, status int, "
                 "ok boolean, body string")
 
+RECORDS_PER_REPLY = 1 << 24      # above the number of records that one body can hold
+
 Fetch = Callable[[str, pd.Timestamp, pd.Timestamp], tuple[int, str | None]]
 
 
@@ -68,16 +73,44 @@ def fetch_intervals(requests: DataFrame, fetch: Fetch, tries: int = 10,
     return spread.mapInPandas(pull, FETCH_SCHEMA)
 
 
-def read_payloads(responses: DataFrame, record_schema: str) -> DataFrame:
-    """Wide readings from successful response bodies, one row per record.
+def payload_records(body: Column) -> Column:
+    """The records of a response body as a list; null when the body is no data."""
+    parsed = F.try_parse_json(body)
+    wrapped = F.when(typed.item(parsed, "$.error").isNull(),
+                     F.try_variant_get(parsed, "$.query_result", "array<variant>"))
+    return F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"), wrapped)
+
+
+def read_payloads(replies: DataFrame, channels: Sequence[str], order: str = "reply_id") -> DataFrame:
+    """Wide readings from reply bodies, one row per record, in order of arrival.
+
+    ``seq`` follows ``order`` (a whole number per reply), then the record's
+    position, so partial records merge as they came in.  A record is an object
+    with a text ``node_id`` and a whole ``stamp``; other elements give no row.
+    A channel that is missing or holds no JSON number is null.
+    """
+    records = replies.select(F.col(order).alias("_order"),
+                             F.posexplode(payload_records(F.col("body"))).alias("_at", "_record"))
+    rows = records.select(
+        (F.col("_order") * RECORDS_PER_REPLY + F.col("_at")).alias("seq"),
+        typed.text(typed.item(F.col("_record"), "$.node_id")).alias("node_id"),
+        typed.integer(typed.item(F.col("_record"), "$.stamp")).alias("stamp"),
+        *[typed.number(typed.item(F.col("_record"), f"$.{c}")).alias(c) for c in channels])
+    return rows.where("node_id is not null and stamp is not null")
+
+
+def request_outcomes(replies: DataFrame) -> DataFrame:
+    """One row per request (node and range) of a log of tries, whatever their number.
 
-    ``seq`` is the record's position in its body, offset by the response's
-    order, so arrival order is kept for merging partial records.
+    ``attempts`` counts the tries up to the first that gave data, or all of
+    them; ``reply_id`` is that reply, null when every try failed.
     """
-    bare = F.ltrim("body").startswith("[")
-    arr = F.when(bare, F.from_json("body", f"array<struct<{record_schema}>>")).otherwise(
-        F.from_json("body", f"struct<query_result: array<struct<{record_schema}>>>")
-        .getField("query_result"))
-    ok = responses.where("ok").select("start", "node_id", arr.alias("records"))
-    rows = ok.select("start", F.posexplode("records").alias("i", "r"))
-    return rows.select((F.unix_seconds("start") * 100000 + F.col("i")).alias("seq"), "r.*")
+    request = ["node_id", "range_from", "range_to"]
+    tries = replies.select(*request, "reply_id", payload_records(F.col("body")).isNotNull().alias("_data"))
+    first = tries.where("_data").groupBy(*request).agg(F.min("reply_id").alias("_first"))
+    return (tries.join(first, request, "left").groupBy(*request)
+            .agg(F.count_if(F.col("_first").isNull() | (F.col("reply_id") <= F.col("_first"))).alias("attempts"),
+                 F.first("_first").alias("reply_id"))
+            .select("node_id", F.timestamp_seconds("range_from").alias("start"),
+                    F.timestamp_seconds("range_to").alias("end"), "attempts",
+                    F.col("reply_id").isNotNull().alias("ok"), "reply_id"))

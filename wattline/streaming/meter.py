@@ -12,31 +12,12 @@ matter, and a replayed batch changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattline.operators.readings import state_value
+from wattline.operators.readings import combine_states
 from wattline.operators.tables import upsert
 from wattline.plans.inputs import MEASUREMENT_COLUMNS, meter_rows_from
 from wattline.streaming.common import run_batches
 
-KEY = ["sensor_id", "ts"]
-
-
-def combine_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Resolver for the measurement table: fold stored and new merge states."""
-    cols = new.columns
-    both = old.select(*cols).unionByName(new.select(*cols))
-    best_value = F.when(F.col("best_seq").isNotNull(), F.col("value"))
-    folded = both.groupBy(*KEY).agg(
-        F.first("node_id").alias("node_id"), F.first("channel").alias("channel"),
-        F.first("phenomenon").alias("phenomenon"), F.first("unit").alias("unit"),
-        F.first("lat").alias("lat"), F.first("lng").alias("lng"), F.first("day").alias("day"),
-        F.min("best_seq").alias("best_seq"),
-        F.min_by(best_value, F.col("best_seq")).alias("_best"),
-        F.bool_or("has_zero").alias("has_zero"))
-    return folded.withColumn("value", state_value(F.col("_best"), F.col("has_zero"))).select(*cols)
-
-
 def ingest_stream(spark: SparkSession, readings: DataFrame, registry: DataFrame,
                   catalog: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Run the incremental ingest of a stream of wide total readings."""
