@@ -85,30 +85,3 @@ def test_forecaster_matches_sequential_model_under_any_split(spark):
         assert (both == merged.mse_g.notna()).all()
         assert np.allclose(merged.mse_w[both], merged.mse_g[both], rtol=1e-9)
         assert (got.target_ts - got.issued_ts == pd.Timedelta(seconds=5)).all()
-
-
-def test_silent_node_alerts_fire_once_after_timeout(spark):
-    from wattline.streaming.alerts import silent_node_alerts
-
-    run = tempfile.mkdtemp(prefix="alerts-", dir=os.environ.get("TMPDIR", "/tmp"))
-    base = int(T0.timestamp())
-    # Made-up readings: node-b goes quiet after the first hour, node-a keeps
-    # reporting; a last reading from node-c moves the watermark on.
-    batches = [[("node-a", base), ("node-b", base + 3600)],
-               [("node-a", base + 4 * 3600)],
-               [("node-a", base + 8 * 3600)],
-               [("node-c", base + 30 * 3600)],
-               [("node-c", base + 31 * 3600)]]
-    for rows in batches:
-        (spark.createDataFrame(rows, "node_id string, stamp long").coalesce(1)
-         .write.mode("append").parquet(f"{run}/landing"))
-    stream = landing_stream(spark, f"{run}/landing",
-                            spark.read.parquet(f"{run}/landing").schema)
-    q = (silent_node_alerts(stream, timeout_s=6 * 3600, lateness="0 seconds")
-         .writeStream.format("parquet").option("path", f"{run}/out")
-         .option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = {r.node_id: r for r in spark.read.parquet(f"{run}/out").collect()}
-    assert set(got) == {"node-a", "node-b"}
-    assert got["node-b"].last_seen.timestamp() == base + 3600
-    assert got["node-a"].last_seen.timestamp() == base + 8 * 3600

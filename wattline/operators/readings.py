@@ -71,16 +71,18 @@ def state_value(best_value: Column, has_zero: Column) -> Column:
     return F.coalesce(best_value, F.when(has_zero, F.lit(0.0)))
 
 
-def combine_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Resolver for the measurement table: fold stored and new merge states."""
-    cols = new.columns
-    both = old.select(*cols).unionByName(new.select(*cols))
+def fold_states(rows: DataFrame) -> DataFrame:
+    """One row per (sensor_id, ts) from long rows that carry merge states."""
     best_value = F.when(F.col("best_seq").isNotNull(), F.col("value"))
-    folded = both.groupBy(*SERIES_KEY).agg(
-        F.first("node_id").alias("node_id"), F.first("channel").alias("channel"),
-        F.first("phenomenon").alias("phenomenon"), F.first("unit").alias("unit"),
-        F.first("lat").alias("lat"), F.first("lng").alias("lng"), F.first("day").alias("day"),
+    rest = [c for c in rows.columns if c not in (*SERIES_KEY, "value", "best_seq", "has_zero")]
+    folded = rows.groupBy(*SERIES_KEY).agg(
+        *[F.first(c).alias(c) for c in rest],
         F.min("best_seq").alias("best_seq"),
         F.min_by(best_value, F.col("best_seq")).alias("_best"),
         F.bool_or("has_zero").alias("has_zero"))
-    return folded.withColumn("value", state_value(F.col("_best"), F.col("has_zero"))).select(*cols)
+    return folded.withColumn("value", state_value(F.col("_best"), F.col("has_zero"))).select(*rows.columns)
+
+
+def combine_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Resolver for the measurement table: fold stored and new merge states."""
+    return fold_states(old.select(*new.columns).unionByName(new))

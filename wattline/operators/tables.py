@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -53,6 +54,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | Sequence[str
      .partitionBy(*cols).parquet(path))
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: str = "day") -> None:
+    """Add a micro-batch to a stream's table in folders of its own.
+
+    No stored row is read or rewritten; writing the same batch again replaces only its own rows.
+    """
+    write_partitioned(rows.withColumn("batch", F.lit(batch_id).cast("long")), path, ["batch", partition_by])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored table, or no rows when a stream has written none yet."""
+    stored = read_if_exists(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
+
+
 def upsert(spark: SparkSession, new: DataFrame, path: str, partition_by: str,
            resolve: Resolver) -> DataFrame:
     """Fold ``new`` into the table at ``path``, rewriting only touched partitions.

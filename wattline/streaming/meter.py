@@ -1,11 +1,11 @@
-"""Incremental meter ingest: each micro-batch is folded into the stored readings.
+"""Incremental meter ingest: each micro-batch adds its merge states, which are folded on read.
 
 The stored measurement table keeps each reading's merge state (the seq of
 the record that gave the value, and whether some record held 0.0).  A batch
-computes the merge state of its own records, combines it with the stored
-state of the same (sensor, time) -- lowest seq wins, zero flags are ORed --
-and upserts the result.  The combination is associative and idempotent, so
-late partial records update stored readings, the split into batches does not
+computes the merge state of its own records and adds it in folders of its
+own; reading combines the states of the same (sensor, time) -- lowest seq
+wins, zero flags are ORed.  The combination is associative and idempotent, so
+late partial records update earlier readings, the split into batches does not
 matter, and a replayed batch changes nothing.
 """
 
@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators.readings import combine_states
-from wattline.operators.tables import upsert
+from wattline.operators.readings import fold_states
+from wattline.operators.tables import read_or_empty, write_batch
 from wattline.plans.inputs import MEASUREMENT_COLUMNS, meter_rows_from
 from wattline.streaming.common import run_batches
 
@@ -24,8 +24,8 @@ def ingest_stream(spark: SparkSession, readings: DataFrame, registry: DataFrame,
     registry = registry.checkpoint(eager=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = meter_rows_from(batch, registry, catalog, "total")
-        upsert(spark, rows, table, "day", combine_states)
+        write_batch(meter_rows_from(batch, registry, catalog, "total"), table, batch_id)
 
     run_batches(readings, handle, checkpoint)
-    return spark.read.parquet(table).select(*MEASUREMENT_COLUMNS)
+    rows = meter_rows_from(spark.createDataFrame([], readings.schema), registry, catalog, "total")
+    return fold_states(read_or_empty(spark, table, rows.schema)).select(*MEASUREMENT_COLUMNS)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattline.operators.ordered import bucketed_rolling
-from wattline.operators.tables import keep_max, newest_wins, read_if_exists, upsert
+from wattline.operators.tables import keep_max, newest_wins, read_if_exists, read_or_empty, upsert, write_batch
 from wattline.plans.phasor import AGGREGATE_SPECS, TIME_BUCKET_S, archive_rows
 from wattline.sources.phasor import PHASOR_CHANNELS, parse_messages
 from wattline.streaming.common import run_batches
@@ -31,15 +31,24 @@ DECIMATED_SCHEMA = ("msg_id long, node_id string, pos long, event_ts timestamp,
 
 def archive_stream(spark: SparkSession, messages: DataFrame, table: str,
                    checkpoint: str) -> DataFrame:
-    """Append each (node, event time) once, from its smallest msg_id."""
+    """Append each (node, event time) once, from its smallest msg_id.
+
+    A batch reads only the days it touches, to leave out what earlier batches
+    stored, and adds the rest in folders of its own.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = archive_rows(parse_messages(batch.select(
             "msg_id", "topic", "payload", "received_at"))).withColumn("day", F.to_date("event_ts"))
-        upsert(spark, rows.withColumn("_first", F.lit(batch_id).cast("long")), table, "day",
-               keep_max(["node_id", "event_ts"], [-F.col("_first")]))
+        stored = read_if_exists(spark, table)
+        if stored is not None:
+            days = [r.day for r in rows.select("day").distinct().collect()]
+            earlier = stored.where((F.col("batch") < batch_id) & F.col("day").isin(days))
+            rows = rows.join(earlier.select("node_id", "event_ts"), ["node_id", "event_ts"], "left_anti")
+        write_batch(rows, table, batch_id)
 
     run_batches(messages, handle, checkpoint)
-    return spark.read.parquet(table).select("node_id", "event_ts", *PHASOR_CHANNELS)
+    columns = archive_rows(parse_messages(spark.createDataFrame([], messages.schema))).schema
+    return read_or_empty(spark, table, columns).select("node_id", "event_ts", *PHASOR_CHANNELS)
 
 
 def discover_stream(spark: SparkSession, messages: DataFrame, table: str,
@@ -100,6 +109,8 @@ def aggregate_stream(spark: SparkSession, messages: DataFrame, table: str, check
                .select("node_id", "event_ts", "msg_id", "psp_v", "f1")
                .withColumn("day", F.to_date("event_ts")))
         new = upsert(spark, new, samples_table, "day", keep_max(["msg_id"], [F.col("msg_id")]))
+        if new.isEmpty():
+            return          # a batch may hold no kept message, the first one too
         spans = new.groupBy("node_id").agg(F.min("event_ts").alias("lo"),
                                            F.max("event_ts").alias("hi"))
         stored = spark.read.parquet(samples_table)

@@ -1,9 +1,8 @@
-"""Stream runs over the sample tables.
+"""Replaying stored tables through the streams.
 
-The sample folders hold each table as one file, so each run first lands the
-table in a fresh folder as a sequence of files in arrival order (seq or
-msg_id); the library's stream then reads that folder one file per
-micro-batch, as it would read a live landing zone.
+A stored table is first landed in a fresh folder as a sequence of files in
+order of arrival (seq or msg_id); the stream then reads that folder one file
+per micro-batch, as it would read a live landing zone.
 """
 
 from __future__ import annotations
@@ -16,12 +15,14 @@ from pyspark.sql import functions as F
 from wattline.plans.inputs import registry
 from wattline.session import shared_dir
 from wattline.sources.tables import read_table
-from wattline.streaming import meter as meter_stream
+from wattline.streaming import alerts
 from wattline.streaming import features as phasor_features
+from wattline.streaming import meter as meter_stream
 from wattline.streaming import phasor as phasor_stream
 from wattline.streaming.common import landing_stream
 
 PIECES = 5
+FILE_ROWS = 5_000_000
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:
@@ -30,11 +31,12 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 
 def land_in_order(spark: SparkSession, sf_dir: str, table: str, order: str,
                   folder: str, pieces: int = PIECES) -> DataFrame:
-    """Write the table into ``folder`` as ``pieces`` files, one after another,
-    each holding the next range of ``order``; returns the table."""
+    """Write the table into ``folder`` as files of bounded size, one after another,
+    at least ``pieces`` of them, each holding the next range of ``order``; returns the table."""
     df = read_table(spark, sf_dir, table)
     lo, hi = df.select(F.min(order), F.max(order)).first()
-    span = max(1, (hi - lo + 1 + pieces - 1) // pieces)
+    pieces = max(pieces, -(-(hi - lo + 1) // FILE_ROWS))
+    span = max(1, -(-(hi - lo + 1) // pieces))
     for i in range(pieces):
         part = df.where((F.col(order) >= lo + i * span) & (F.col(order) < lo + (i + 1) * span))
         part.coalesce(1).write.mode("append").parquet(folder)
@@ -42,6 +44,7 @@ def land_in_order(spark: SparkSession, sf_dir: str, table: str, order: str,
 
 
 def meter_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The measurement table from readings that arrive in batches."""
     run = _run_dir(spark, "meter_ingest_stream")
     df = land_in_order(spark, sf_dir, "meter_readings", "seq", f"{run}/landing")
     stream = landing_stream(spark, f"{run}/landing", df.schema)
@@ -50,6 +53,14 @@ def meter_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
                                       f"{run}/measurements", f"{run}/checkpoint")
 
 
+def silent_node_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silences of more than a day of every node, from readings that arrive in batches."""
+    run = _run_dir(spark, "silent_node_alerts")
+    df = land_in_order(spark, sf_dir, "meter_readings", "seq", f"{run}/landing")
+    stream = landing_stream(spark, f"{run}/landing", df.schema)
+    return alerts.watch_silences(spark, stream.select("node_id", "stamp"), f"{run}/silences", f"{run}/checkpoint")
+
+
 def _phasor_landing(spark: SparkSession, sf_dir: str, name: str, pieces: int = PIECES):
     run = _run_dir(spark, name)
     df = land_in_order(spark, sf_dir, "phasor_messages", "msg_id", f"{run}/landing", pieces)
