@@ -298,9 +298,9 @@ def test_envelopes_keep_every_measurement(spark, sf001):
     assert len(seen) == len(set(seen)) == meter_rows(spark, sf001).count()
 
 
-def test_context_files_and_series_scan(spark, tmp_path_factory):
+def test_context_files(spark, tmp_path_factory):
     from wattline.sources.files import (read_calendar_csv, read_holiday_list, read_site_export,
-                                        read_site_registry_json, scan_series, write_dataset)
+                                        read_site_registry_json, write_dataset)
 
     base = tmp_path_factory.mktemp("files")
     # Made-up site rows, holidays and registry entries.
@@ -320,5 +320,4 @@ def test_context_files_and_series_scan(spark, tmp_path_factory):
         [(s, hours(h), float(h), hours(h).date()) for s in ("a", "b") for h in range(0, 72, 12)],
         "sensor_id string, ts timestamp, value double, day date")
     write_dataset(rows.repartition(1), str(base / "m"), "parquet")
-    got = scan_series(spark, str(base / "m"), ["a"], hours(12), hours(48)).orderBy("ts").collect()
-    assert [r.value for r in got] == [12.0, 24.0, 36.0]
+    assert spark.read.parquet(str(base / "m")).count() == 12

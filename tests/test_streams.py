@@ -12,7 +12,7 @@ import pandas as pd
 
 from wattline.operators.rls import rls_step
 from wattline.streaming.common import landing_stream
-from wattline.streaming.forecast import (ERROR_ROWS, STEPS, forecast_stream, model_snapshots,
+from wattline.streaming.forecast import (ERROR_ROWS, STEPS, forecast_model_state, forecast_stream, model_snapshots,
                                          replay_in_order)
 
 T0 = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
@@ -52,7 +52,7 @@ def _sequential_model(rows, init):
     return out
 
 
-def _run(spark, vectors, weights, chunk_hours):
+def _outputs(spark, vectors, weights, chunk_hours=24):
     run = tempfile.mkdtemp(prefix="fc-", dir=os.environ.get("TMPDIR", "/tmp"))
     replay_in_order(vectors, "event_ts", f"{run}/landing", chunk_hours)
     stream = landing_stream(spark, f"{run}/landing", vectors.schema)
@@ -60,7 +60,11 @@ def _run(spark, vectors, weights, chunk_hours):
          .option("path", f"{run}/out").option("checkpointLocation", f"{run}/ckpt")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    out = spark.read.parquet(f"{run}/out")
+    return spark.read.parquet(f"{run}/out")
+
+
+def _run(spark, vectors, weights, chunk_hours):
+    out = _outputs(spark, vectors, weights, chunk_hours)
     snaps = model_snapshots(out).toPandas()
     assert len(snaps) >= 1 and len(snaps.weights.iloc[0]) == 12
     return out.where("kind = 'forecast'").toPandas()
@@ -85,3 +89,30 @@ def test_forecaster_matches_sequential_model_under_any_split(spark):
         assert (both == merged.mse_g.notna()).all()
         assert np.allclose(merged.mse_w[both], merged.mse_g[both], rtol=1e-9)
         assert (got.target_ts - got.issued_ts == pd.Timedelta(seconds=5)).all()
+
+
+def test_resumed_run_equals_an_unbroken_one(spark):
+    vectors, rows = _vectors(spark)
+    none = spark.createDataFrame([], "node_id string, preset string, weights array<double>, valid boolean")
+
+    def results(out):
+        frame = out.where("kind = 'forecast'").select("issued_ts", "method", "value", "mse").toPandas()
+        return frame.sort_values(["issued_ts", "method"]).reset_index(drop=True)
+    whole = _outputs(spark, vectors, none)
+    state = model_snapshots(whole).first()
+    assert state.rows_seen == len(rows) - STEPS["5s"]
+    x = np.array([r[4] for r in rows[:state.rows_seen]])
+    assert np.allclose(np.reshape(state.covariance, (12, 12)), np.linalg.inv(np.eye(12) + x.T @ x))
+    for stop in (2, 31):          # before anything is learned, and in the middle
+        first = _outputs(spark, vectors.where(f"pos < {stop * 50}"), none)
+        second = _outputs(spark, vectors.where(f"pos >= {stop * 50}"), model_snapshots(first))
+        pd.testing.assert_frame_equal(pd.concat([results(first), results(second)], ignore_index=True), results(whole))
+        assert model_snapshots(second).first() == state
+
+
+def test_model_states_are_saved(spark, sf001, tmp_path):
+    states = forecast_model_state(spark, sf001, str(tmp_path / "states")).toPandas()
+    assert set(states.preset) == set(STEPS) and not states.duplicated(["node_id", "preset"]).any()
+    for r in states.itertuples():
+        p = np.reshape(r.covariance, (len(r.weights),) * 2)
+        assert r.rows_seen > 0 and np.array_equal(p, p.T) and np.isfinite(r.weights).all()

@@ -19,6 +19,10 @@ from wattline.operators.ordered import bucketed_rolling, number_rows, values_at_
 from wattline.plans.phasor import MSG_BUCKET, TIME_BUCKET_S, decimated_samples, ema, parsed
 
 
+RELAYED_EVERY = 50
+RELAYED_AFTER = 1 << 40          # relayed messages are numbered on their own, and come after the others
+
+
 @dataclass(frozen=True)
 class FeatureSpec:
     """One preset: decimation unit, emit frequency and buffer (in samples),
@@ -84,9 +88,18 @@ def _needed_lags(spec: FeatureSpec) -> dict[str, set[int]]:
     return lags
 
 
-def feature_vectors(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """node_id, preset, event_ts, pos and the ordered feature array of one preset."""
-    s = decimated_samples(rows, spec.unit).select("node_id", "msg_id", "event_ts", "psp_v", "f1")
+def feature_vectors(rows: DataFrame, spec: FeatureSpec, relayed: DataFrame | None = None) -> DataFrame:
+    """node_id, preset, event_ts, pos and the ordered feature array of one preset.
+
+    ``relayed`` holds later messages of the feed of which only one in
+    ``RELAYED_EVERY`` was passed on: each is a sample of the presets that thin
+    the feed as much.
+    """
+    sample = ["node_id", "msg_id", "event_ts", "psp_v", "f1"]
+    s = decimated_samples(rows, spec.unit).select(*sample)
+    if relayed is not None and spec.unit == RELAYED_EVERY:
+        later = relayed.where(F.col("psp_v").isNotNull()).withColumn("msg_id", F.col("msg_id") + RELAYED_AFTER)
+        s = s.unionByName(later.select(*sample))
     s = number_rows(s, "node_id", ["msg_id"], F.floor(F.col("msg_id") / MSG_BUCKET), "p")
     return vectors_from_samples(s, spec)
 
@@ -132,10 +145,10 @@ def stream_features(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumnRenamed("p", "pos").drop("target", "baseline")
 
 
-def all_feature_vectors(rows: DataFrame) -> DataFrame:
+def all_feature_vectors(rows: DataFrame, relayed: DataFrame | None = None) -> DataFrame:
     """Feature vectors with the current target and baseline value, all presets."""
     out = None
     for spec in FEATURE_SPECS:
-        one = feature_vectors(rows, spec)
+        one = feature_vectors(rows, spec, relayed)
         out = one if out is None else out.unionByName(one)
     return out.withColumnRenamed("p", "pos")

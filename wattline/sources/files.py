@@ -1,11 +1,8 @@
-"""Context files and stored series: the site export, holiday lists, site
-registries as JSON, calendar CSVs, and the measurement table itself."""
+"""Context files: the site export, holiday lists, site registries as JSON and
+calendar CSVs."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,20 +59,3 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
         writer.json(path)
     else:
         writer.parquet(path)
-
-
-def scan_series(spark: SparkSession, path: str, sensors: Sequence[str] | None = None,
-                start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
-    """Named series from a stored measurement table, over ``[start, end)``.
-
-    The table is partitioned by day, so the time bounds prune partitions and
-    the sensor list becomes a pushed-down ``IN`` filter on the Parquet scan.
-    """
-    df = spark.read.parquet(path)
-    if start is not None:
-        df = df.where((F.col("day") >= F.lit(start.date())) & (F.col("ts") >= F.lit(start)))
-    if end is not None:
-        df = df.where((F.col("day") <= F.lit(end.date())) & (F.col("ts") < F.lit(end)))
-    if sensors is not None:
-        df = df.where(F.col("sensor_id").isin(list(sensors)))
-    return df.select("sensor_id", "ts", "value")

@@ -9,7 +9,9 @@ squared error over the last ``n + 1`` matured forecasts
 (``n = floor(3 * horizon / frequency)``); then the regression learns from the
 features of one horizon ago and the current target (predict first, then
 learn).  Regression weights start from the latest valid saved snapshot of
-the node and preset, else zeros.
+the node and preset, else zeros.  A snapshot also holds the covariance and
+what still waits to mature, so a run that resumes from it goes on exactly
+where the other stopped.
 
 The recursion is sequential per (node, preset), so it runs in
 ``applyInPandasWithState``: state holds the weights, ``P``, the forecasts and
@@ -20,6 +22,7 @@ the horizon, never the history.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +32,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattline.operators.rls import rls_step
-from wattline.plans.features import FEATURE_SPECS
+from wattline.operators.tables import newest_wins, upsert
+from wattline.plans.features import FEATURE_SPECS, all_feature_vectors
+from wattline.plans.phasor import latest_weights, parsed
+from wattline.session import table_path
+from wattline.sources.phasor import parse_messages
+from wattline.sources.tables import namespace_of, read_table
+from wattline.streaming.common import landing_stream
 
 FORECAST_COLUMNS = ["node_id", "preset", "method", "issued_ts", "target_ts", "value", "actual",
                     "mse", "rmse"]
 OUTPUT_SCHEMA = ("kind string, node_id string, preset string, method string, issued_ts timestamp, "
                  "target_ts timestamp, value double, actual double, mse double, rmse double, "
-                 "rows_seen long, weights array<double>")
+                 "saved_at timestamp, rows_seen long, weights array<double>, covariance array<double>, "
+                 "waiting string")
+MODEL_COLUMNS = ["node_id", "preset", "saved_at", "rows_seen", "weights", "covariance"]
 STATE_SCHEMA = "blob string"
 
 # Steps between issue and maturity, and the error window, per preset.
@@ -44,19 +55,24 @@ AHEAD_MS = {s.name: s.unit * 20 * s.horizon for s in FEATURE_SPECS}
 ERROR_ROWS = {s.name: (3 * s.horizon) // s.frequency + 1 for s in FEATURE_SPECS}
 
 
-def _load(state: GroupState, init, d: int) -> dict:
+def _load(state: GroupState, first, d: int) -> dict:
+    """The group's state: its own, else what a saved snapshot (columns ``init_*``) holds."""
     if state.exists:
         return json.loads(state.get[0])
-    w = np.asarray(init, dtype=float) if init is not None and len(init) == d else np.zeros(d)
-    return {"w": w.tolist(), "p": np.eye(d).ravel().tolist(), "pending": [],
-            "err": {"ma": [], "lr": []}, "learned": 0}
+    saved = first.init_weights is not None and len(first.init_weights) == d
+    w = np.asarray(first.init_weights, dtype=float) if saved else np.zeros(d)
+    p = (np.asarray(first.init_covariance, dtype=float) if saved and first.init_covariance is not None else np.eye(d))
+    waiting = json.loads(first.init_waiting) if saved and first.init_waiting else {"pending": [], "err": {"ma": [], "lr": []},
+                                                                                   "saved_at": None}
+    seen = 0 if not saved or pd.isna(first.init_rows_seen) else int(first.init_rows_seen)
+    return {"w": w.tolist(), "p": p.ravel().tolist(), "rows_seen": seen, **waiting}
 
 
 def forecast_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     node, preset = key
     batch = pd.concat(list(pdfs)).sort_values("pos")
     d = len(batch["features"].iloc[0])
-    st = _load(state, batch["init_weights"].iloc[0], d)
+    st = _load(state, next(batch.itertuples(index=False)), d)
     w, p = np.asarray(st["w"]), np.asarray(st["p"]).reshape(d, d)
     steps, keep = STEPS[preset], ERROR_ROWS[preset]
     ahead = pd.Timedelta(milliseconds=AHEAD_MS[preset])
@@ -78,25 +94,28 @@ def forecast_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
                 mse = float(np.mean(errs))
             value = float(row.baseline) if method == "ma" else pred_lr
             out.append(("forecast", node, preset, method, issued, issued + ahead, value, y, mse,
-                        None if mse is None else float(np.sqrt(mse)), None, None))
+                        None if mse is None else float(np.sqrt(mse)), *[None] * 5))
         if matured is not None:
             _, w, p = rls_step(w, p, np.asarray(matured["x"]), y)
-            st["learned"] = st.get("learned", 0) + 1
+            st["rows_seen"] += 1
+            st["saved_at"] = issued.isoformat()
     st["w"], st["p"] = w.tolist(), p.ravel().tolist()
     state.update((json.dumps(st),))
-    # One weight snapshot per group and batch, stamped with the batch's last
-    # sample: the resume point of the online model.
+    # One snapshot per group and batch: the resume point of the online model.
+    learned = None if st["saved_at"] is None else pd.Timestamp(st["saved_at"])
+    waiting = json.dumps({k: st[k] for k in ("pending", "err", "saved_at")})
     out.append(("snapshot", node, preset, "lr", issued, None, None, None, None, None,
-                int(st["learned"]), w.tolist()))
-    yield pd.DataFrame(out, columns=["kind", *FORECAST_COLUMNS, "rows_seen", "weights"])
+                learned, st["rows_seen"], st["w"], st["p"], waiting))
+    yield pd.DataFrame(out, columns=["kind", *FORECAST_COLUMNS, "saved_at", "rows_seen", "weights", "covariance", "waiting"])
 
 
 def forecast_stream(features: DataFrame, weights: DataFrame) -> DataFrame:
-    """Attach the resume weights (a small table: one row per node and preset)
-    and run the per-(node, preset) forecaster."""
-    init = F.broadcast(weights.where("valid").select(
-        "node_id", "preset", F.col("weights").alias("init_weights")))
-    rows = features.join(init, ["node_id", "preset"], "left")
+    """Attach what each model resumes from (one row per node and preset: weights,
+    and covariance and waiting samples where they were saved) and run the
+    per-(node, preset) forecaster."""
+    types = {"weights": "array<double>", "covariance": "array<double>", "rows_seen": "long", "waiting": "string"}
+    given = [(F.col(c) if c in weights.columns else F.lit(None)).cast(t).alias(f"init_{c}") for c, t in types.items()]
+    rows = features.join(weights.where("valid").select("node_id", "preset", *given), ["node_id", "preset"], "left")
     return rows.groupBy("node_id", "preset").applyInPandasWithState(
         forecast_step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
@@ -121,20 +140,11 @@ def replay_in_order(df: DataFrame, order_ts: str, folder: str, chunk_hours: int
     return len(chunks)
 
 
-def phasor_stream_forecast(spark, base: str, path: str | None = None) -> DataFrame:
-    """Forecasts of every node and preset over the whole feed, run through the
-    streaming forecaster in time order, resumed from the saved weights."""
-    import uuid
-
-    from wattline.plans.features import all_feature_vectors
-    from wattline.plans.phasor import latest_weights, parsed
-    from wattline.session import table_path
-    from wattline.sources.tables import namespace_of, read_table
-    from wattline.streaming.common import landing_stream
-
-    run = table_path(spark, f"phasor_forecast_runs/{uuid.uuid4().hex[:12]}", path,
-                     namespace_of(base))
-    vectors = all_feature_vectors(parsed(spark, base))
+def run_forecaster(spark, base: str, path: str | None = None) -> DataFrame:
+    """Forecasts and snapshots of every node and preset over the whole feed, run through
+    the streaming forecaster in time order, resumed from the saved weights."""
+    run = table_path(spark, f"phasor_forecast_runs/{uuid.uuid4().hex[:12]}", path, namespace_of(base))
+    vectors = all_feature_vectors(parsed(spark, base), parse_messages(read_table(spark, base, "phasor_relay")))
     if replay_in_order(vectors, "event_ts", f"{run}/landing") == 0:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
     stream = landing_stream(spark, f"{run}/landing", vectors.schema)
@@ -144,12 +154,28 @@ def phasor_stream_forecast(spark, base: str, path: str | None = None) -> DataFra
              .option("path", f"{run}/forecasts").option("checkpointLocation", f"{run}/checkpoint")
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    out = spark.read.parquet(f"{run}/forecasts")
-    return out.where(F.col("kind") == "forecast").select(*FORECAST_COLUMNS)
+    return spark.read.parquet(f"{run}/forecasts")
+
+
+def phasor_stream_forecast(spark, base: str, path: str | None = None) -> DataFrame:
+    """Live forecasts of every node at four horizons, with their rolling error."""
+    return run_forecaster(spark, base, path).where(F.col("kind") == "forecast").select(*FORECAST_COLUMNS)
 
 
 def model_snapshots(outputs: DataFrame) -> DataFrame:
-    """Saved online-model weights from the forecaster's output, in the layout
-    of the weights table it resumes from (latest per node and preset wins)."""
-    return outputs.where(F.col("kind") == "snapshot").select(
-        "node_id", "preset", F.col("issued_ts").alias("saved_at"), "rows_seen", "weights")
+    """The latest state of every online model in the forecaster's output, in the
+    layout it resumes from; ``saved_at`` is null while a model has learned nothing."""
+    latest = outputs.where(F.col("kind") == "snapshot").groupBy("node_id", "preset").agg(
+        F.max_by(F.struct(*MODEL_COLUMNS[2:], "waiting"), "issued_ts").alias("_s"))
+    return latest.select("node_id", "preset", "_s.*").withColumn("valid", F.lit(True))
+
+
+def forecast_model_state(spark, base: str, path: str | None = None) -> DataFrame:
+    """Weights and covariance of every live regression after the whole feed.
+
+    The snapshots are added to the stored weights table, from which a later run resumes.
+    """
+    learned = model_snapshots(run_forecaster(spark, base)).where("saved_at is not null")
+    rows = learned.withColumn("day", F.to_date("saved_at"))
+    return upsert(spark, rows, table_path(spark, "model_states", path, namespace_of(base)), "day",
+                  newest_wins(["node_id", "preset", "saved_at"])).select(*MODEL_COLUMNS)
