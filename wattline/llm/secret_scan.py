@@ -2,7 +2,8 @@
 
 The field tags every token as begin, inside or outside of a secret from its shape, the words before
 it and what the file looks like; Viterbi decoding finds the best tags.  A text falls into chains at
-line ends and marks; chains in which no token can outweigh being outside need no decoding.
+line ends and marks; chains in which no token can outweigh being outside need no decoding.  From the
+weights follows up to which length an ordinary word can't do so: such words are skipped unseen.
 Training takes the pattern matches of a bounded sample of documents as labels.  A secret need not
 hold digits, so each match is also shown with letters in their place.
 """
@@ -30,6 +31,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 TOKEN = re.compile(r"[^\s\"'`<>(),;]+")
+BREAK = re.compile(r"[^\S \t]|[`<>(),;]")         # ends a chain
+LETTER, SMALL = "A-Za-zÀ-ÖØ-öø-ÿ", "a-zß-öø-ÿ"
 WORDS = "(?i:pass|pwd|secret|token|key|auth|bearer|credential|private)"
 LEADING_WORD = re.compile(WORDS)
 LEADING = re.compile(WORDS + r"[^\s]{0,12}[\s\"'`:=(]{0,6}$")
@@ -38,7 +41,7 @@ LETTERS = str.maketrans("0123456789", "QzXkVwJyKq")
 PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "ghs_", "sk_", "sk-", "pk_", "rk_", "xoxb-", "xoxp-", "AIza", "eyJ", "glpat-", "SG.")
 OUTSIDE, BEGIN, INSIDE = range(3)
 LONGEST_CHAIN = 4096         # longer chains are decoded in parts of so many tokens
-SAMPLED_DOCUMENTS = 4000     # at most so many documents train the field
+SAMPLED_DOCUMENTS = 4000     # about so many documents train the field
 SAMPLED_CHAINS = 20_000      # and at most so many pieces of their chains
 PIECE = 8                    # tokens in such a piece
 PLAIN_PIECES = 16            # one in so many pieces without digits, secrets or leading words is taken
@@ -79,12 +82,14 @@ def _shape(token: str) -> list[float]:
 SHAPES = len(_shape(""))     # features of the token; three more tell what stands around it
 
 
-def chains(text: str) -> Iterator[tuple[list[tuple[int, int]], list[tuple[bool, bool]]]]:
-    """Tokens that follow each other, each with whether a leading word and whether a quotation mark stands before it."""
-    leading, at, end = [m.start() for m in LEADING_WORD.finditer(text)], 0, 0
+def chains(text: str, first: int = 0, last: int | None = None) -> Iterator[tuple[list[tuple[int, int]], list[tuple[bool, bool]]]]:
+    """Tokens that follow each other between two places of a text, each with whether a leading word and
+    whether a quotation mark stands before it."""
+    last = len(text) if last is None else last
+    leading, at, end = [m.start() for m in LEADING_WORD.finditer(text, max(0, first - 64), last)], 0, 0
     spans: list[tuple[int, int]] = []
     before: list[tuple[bool, bool]] = []
-    for m in TOKEN.finditer(text):
+    for m in TOKEN.finditer(text, first, last):
         start = m.start()
         if spans and (text[end:start] != " " and text[end:start].strip(" \t\"'") or len(spans) >= LONGEST_CHAIN):
             yield spans, before
@@ -187,9 +192,28 @@ def _pieces(text: str) -> Iterator[tuple[list[list[float]], list[int]]]:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pieces = [piece for text in batch["text"] for piece in _pieces(text.as_py())]
-        yield pa.RecordBatch.from_arrays([pa.array([np.array(x, float).ravel() for x, _ in pieces], pa.list_(pa.float64())),
-                                          pa.array([y for _, y in pieces], pa.list_(pa.int64()))], ["x", "y"])
+        pieces = [(np.array(x, float).ravel(), y) for text in batch["text"] for x, y in _pieces(text.as_py())]
+        yield pa.RecordBatch.from_arrays([pa.array([crc32(x.tobytes()) for x, _ in pieces], pa.int64()),
+                                          pa.array([x for x, _ in pieces], pa.list_(pa.float64())),
+                                          pa.array([y for _, y in pieces], pa.list_(pa.int64()))], ["draw", "x", "y"])
+
+
+def ordinary_words(weights: np.ndarray, rest: float) -> tuple[int, np.ndarray]:
+    """Up to how many letters a word of small letters speaks against every secret, and how much it at most
+    speaks for beginning one and for lying inside one.
+
+    This holds for words with a letter beyond f; ``rest`` is what their surroundings can at most add.
+    """
+    over, known = weights[:SHAPES, 1:] - weights[:SHAPES, [OUTSIDE]], np.full(2, -np.inf)
+    for n in range(1, 64):
+        shape, most = np.zeros((2, SHAPES))
+        shape[:4] = 1, n >= 12, n >= 20, n >= 32
+        most[[5, 6, 18]] = np.log2(n) / 5, np.log2(n) > 3.2, 1               # entropy, not ASCII
+        top = shape @ over + most @ np.maximum(over, 0) + rest
+        if top.max() >= 0:
+            return n - 1, known
+        known = np.maximum(known, top)
+    return 63, known
 
 
 def finder(model: tuple[np.ndarray, np.ndarray]) -> Callable[[str], tuple[list, list]]:
@@ -198,21 +222,57 @@ def finder(model: tuple[np.ndarray, np.ndarray]) -> Callable[[str], tuple[list,
     weights, moves = model
     over = weights[:, 1:].max(1) - weights[:, OUTSIDE]       # what a feature can at most speak for a secret
     bonus = 2 * max(0.0, float(moves.max() - moves[OUTSIDE, OUTSIDE]))
+    length, (word_begins, word_inside) = ordinary_words(weights, bonus + max(0.0, over[-1]))
+    token = TOKEN.pattern[:-1]
+    # All tokens but ordinary words, which may end with a full stop and follow no quotation mark.
+    ordinary = rf"(?!(?<![\"'])(?![A-Fa-f]+\.?(?!{token}))[{LETTER}][{SMALL}]{{0,{length - 1}}}\.?(?!{token}))" if length else ""
+    unusual = re.compile(rf"(?<!{token}){ordinary}{token}+")
 
     @lru_cache(CACHED_TOKENS)
     def score(token: str) -> tuple[float, ...]:
         tags = np.array(_shape(token), float) @ weights[:SHAPES]
-        return float(tags[1:].max() - tags[OUTSIDE]), *tags.tolist()
+        return *(tags[1:] - tags[OUTSIDE]).tolist(), *tags.tolist()
+
+    def doubtful(text: str, rest: float) -> list[int]:
+        """Places in all chains that may hold a secret: where the tokens up to there can outweigh being outside,
+        and behind leading words."""
+        places, run, end = [], -math.inf, 0
+        for m in unusual.finditer(text):
+            begins, inside = score(m[0])[:2]
+            start = m.start()
+            between = text[end:start]
+            if between != " ":
+                run = -math.inf if BREAK.search(between) else run
+                if TOKEN.search(between):                    # ordinary words, at least one
+                    run = max(run + word_inside, word_begins)
+            run = max(begins, run + inside) + rest + (start > 0 and text[start - 1] in "\"'") * max(0.0, over[SHAPES + 1])
+            end = m.end()
+            if run >= 0:
+                places.append(start)
+        for m in LEADING_WORD.finditer(text):
+            places += [t.start() for t in TOKEN.finditer(text, m.end(), min(len(text), m.start() + 48))
+                       if LEADING.search(text[max(0, t.start() - 32):t.start()])]
+        return sorted(places)
+
+    def parts(text: str, rest: float) -> Iterator[tuple[int, int]]:
+        """The stretches between two breaks that hold a doubtful place."""
+        done = 0
+        for place in doubtful(text, rest):
+            if place >= done:
+                first = max((m.end() for m in BREAK.finditer(text, done, place)), default=done)
+                after = BREAK.search(text, place)
+                done = after.start() if after else len(text)
+                yield first, done
 
     def find(text: str) -> tuple[list, list]:
         found, more, code = find_patterns(text), [], _code(text)
         rest = bonus + code * over[-1]
-        for spans, before in chains(text):
+        for spans, before in (chain for part in parts(text, rest) for chain in chains(text, *part)):
             scores = [score(text[s:e]) for s, e in spans]
-            if all(x[0] + rest + led * over[SHAPES] + quoted * over[SHAPES + 1] < 0 for x, (led, quoted) in zip(scores, before)):
+            if all(max(x[:2]) + rest + led * over[SHAPES] + quoted * over[SHAPES + 1] < 0 for x, (led, quoted) in zip(scores, before)):
                 continue
             start = end = None
-            table = np.array(scores)[:, 1:] + np.array(before, float) @ weights[SHAPES:-1] + code * weights[-1]
+            table = np.array(scores)[:, 2:] + np.array(before, float) @ weights[SHAPES:-1] + code * weights[-1]
             for (s, e), tag in zip([*spans, (0, 0)], [*viterbi(table, moves), OUTSIDE]):
                 if start is not None and tag != INSIDE:
                     more.append((start, 3, end))
@@ -240,12 +300,20 @@ def _scan(model):
     return run
 
 
+def _drawn(texts: DataFrame, count: int) -> DataFrame:
+    """About ``count`` texts, drawn by their hash: the same ones in every run, wherever they lie."""
+    draw = F.xxhash64("text")
+    last = texts.select(draw.alias("draw")).orderBy("draw").limit(count).agg(F.max("draw")).first()[0]
+    return texts.where(draw <= F.lit(last))
+
+
 def fit(texts: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
-    """Train the field on at most ``sampled`` documents, three in four of them with something like a secret."""
+    """Train the field on about ``sampled`` documents, three in four of them with something like a secret."""
     likely = F.col("text").rlike("AKIA[A-Z0-9]{16}|[0-9a-f]{24}") | F.col("text").contains("=")
-    short = texts.where(F.length("text") < 50_000)
-    sample = short.where(likely).limit(sampled - sampled // 4).union(short.where(~likely).limit(sampled // 4))
-    rows = sample.mapInArrow(_examples, "x array<double>, y array<long>").limit(SAMPLED_CHAINS).toPandas()
+    short = texts.where(F.length("text") < 50_000).select("text")
+    sample = _drawn(short.where(likely), sampled - sampled // 4).union(_drawn(short.where(~likely), sampled // 4))
+    rows = (sample.distinct().mapInArrow(_examples, "draw long, x array<double>, y array<long>")
+            .orderBy("draw", "y", "x").limit(SAMPLED_CHAINS).toPandas())
     return train([(np.reshape(x, (len(y), -1)), np.array(y)) for x, y in zip(rows.x, rows.y)])
 
 
@@ -253,8 +321,8 @@ def secret_spans(docs: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> DataFrame
     """(doc_id, n_assign, n_access, n_hex, base_sha256, spans) of every document.
 
     ``spans`` lists kind:start:end in code points in the order of their places; what the field
-    found is ``tagged``, and may overlap a pattern that covers only a part of it.  A null text counts as empty; repeated rows are each returned; other columns
-    are ignored.  At most ``sampled`` documents train the field.
+    found is ``tagged``, and may overlap a pattern that covers only a part of it.  A null text counts as
+    empty; repeated rows are each returned; other columns are ignored.  About ``sampled`` documents train the field.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return (texts.mapInArrow(_scan(fit(texts, sampled)), "doc_id long, n_assign long, n_access long, n_hex long, base string, spans string")
