@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage works on what the one before it kept, stored as Parquet in between.
+Each stage works on what the one before it kept, stored as Parquet in between.  All but the last
+return the columns of ``documents``.  Documents whose text is null, empty or blank are never copies
+of each other; a null text counts as empty.  Long texts are worked on whole.  Rows that repeat a
+doc_id are judged alike and stay, and columns beyond those of ``documents`` are dropped once a stage
+changes texts.  Without documents the result has no rows.
 """
 
 from __future__ import annotations
