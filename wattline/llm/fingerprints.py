@@ -14,7 +14,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.components import connected_components, forest
@@ -22,7 +22,7 @@ from wattline.llm.frames import brief_shuffles, join_by_size, read_table, small_
 from wattline.llm.text import mix
 
 SAMPLES = 128
-BAND = 4                     # sampled steps in a band
+BANDS, BAND = 64, 8          # bands, and the sampled steps that each of them draws
 LIKE = 0.4                   # share of equal samples that makes near copies
 PERIOD = 1 << 14             # steps after which the coins repeat
 SHARE_ROWS = 400_000         # fingerprints, about, that are compared in one place
@@ -43,6 +43,7 @@ def _records() -> np.ndarray:
 
 
 RECORDS = _records()
+DRAWN = np.stack([_rng.choice(SAMPLES, BAND, replace=False) for _ in range(BANDS)])
 
 
 def characters(text: str) -> np.ndarray:
@@ -145,10 +146,10 @@ def _ranges(heads: np.ndarray):
     return run
 
 
-def _shares(prints: np.ndarray, band: int, shares: int) -> np.ndarray:
-    """The share of the work that each fingerprint's value of a band belongs to."""
-    value = np.ascontiguousarray(prints[:, BAND * band:BAND * (band + 1)]).view(np.uint32)[:, 0]
-    return (mix(value + np.uint64((band + 1) << 32)) % np.uint64(shares)).astype(np.int64)
+def _values(prints: np.ndarray, band: int) -> np.ndarray:
+    """Each fingerprint's value of a band, 63 bits long; different bands have different values."""
+    drawn = np.ascontiguousarray(prints[:, DRAWN[band]]).view(np.uint64)[:, 0]
+    return mix(drawn ^ mix(np.full(1, band + 1, np.uint64))) >> np.uint64(1)
 
 
 def _prints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -157,17 +158,11 @@ def _prints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         for c in (x.cast(pa.binary(SAMPLES)) for x in getattr(column, "chunks", [column])) if len(c))])
 
 
-def _deal(shares: int):
-    """Send each fingerprint once to every share that one of its bands belongs to."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = _prints(batch["print"])
-            share = np.sort(np.stack([_shares(prints, b, shares) for b in range(SAMPLES // BAND)], 1), 1)
-            new = np.ones(share.shape, bool)
-            new[:, 1:] = share[:, 1:] != share[:, :-1]
-            rows = pa.array(np.nonzero(new)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(share[new]), batch["id"].take(rows), batch["print"].take(rows)], ["share", "id", "print"])
-    return run
+def _list_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        prints = _prints(batch["print"])
+        for band in range(BANDS):
+            yield pa.RecordBatch.from_arrays([pa.array(_values(prints, band).view(np.int64)), batch["id"]], ["value", "id"])
 
 
 def _near(prints: np.ndarray, a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
@@ -189,9 +184,10 @@ def _link(shares: int, least: float):
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         ids, prints = rows["id"].to_numpy(), _prints(rows["print"])
         label = ids.copy()
-        for band in range(SAMPLES // BAND):
-            mine = np.flatnonzero(_shares(prints, band, shares) == key[0].as_py())
-            value = np.ascontiguousarray(prints[mine, BAND * band:BAND * (band + 1)]).view(np.uint32)[:, 0]
+        for band in range(BANDS):
+            value = _values(prints, band)
+            mine = np.flatnonzero(value % np.uint64(shares) == key[0].as_py())
+            value = value[mine]
             order = np.lexsort((label[mine], value))
             mine, value = mine[order], value[order]
             at, step = np.arange(len(mine)), 1
@@ -211,11 +207,17 @@ def _link(shares: int, least: float):
 
 
 def _linked(prints: DataFrame, like: float) -> DataFrame:
-    """(node, component) of near copies, by the hash of their fingerprint; the smallest has no row."""
+    """(node, component) of near copies, by the hash of their fingerprint; the smallest has no row.
+
+    Only fingerprints that have a band value in common with another one are moved.
+    """
     spark = prints.sparkSession
     different = prints.select("fingerprint").distinct().select(F.xxhash64("fingerprint").alias("id"), F.unhex("fingerprint").alias("print")).checkpoint()
-    shares = max(int(spark.conf.get("spark.sql.shuffle.partitions")), different.count() * (SAMPLES // BAND) // SHARE_ROWS)
-    dealt = different.mapInArrow(_deal(shares), "share long, id long, print binary")
+    company = F.count("*").over(Window.partitionBy("value"))
+    shared = (different.mapInArrow(_list_bands, "value long, id long")
+              .withColumn("company", company).where("company > 1").select("value", "id").checkpoint())
+    shares = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shared.count() // SHARE_ROWS)
+    dealt = shared.select((F.col("value") % shares).alias("share"), "id").distinct().join(different, "id")
     return connected_components(dealt.groupBy("share").applyInArrow(_link(shares, like * SAMPLES), "u long, v long"))
 
 
