@@ -246,6 +246,7 @@ def _join(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     ranks = spark.sparkContext.broadcast(common_shingles(texts))
     known = texts.mapInArrow(_windows(ranks), DOCUMENT).checkpoint()
+    ranks.unpersist()
     same = ["set_a", "set_b", "n_shingles"]
     classes = (known.where("n_shingles > 0").groupBy(same)
                .agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")).checkpoint())

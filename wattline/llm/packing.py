@@ -26,17 +26,15 @@ SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-_encoders: dict[int, tiktoken.Encoding] = {}
-
 
 def _encoder(vocabulary: str) -> tiktoken.Encoding:
-    """A fast encoder of the vocabulary, whose ids follow the order of its merges."""
-    key = hash(vocabulary)
-    if key not in _encoders:
-        labels, special = token_labels(vocabulary)
-        _encoders[key] = tiktoken.Encoding("documents", pat_str=WORDS, special_tokens=special,
-                                           mergeable_ranks={label: i for i, label in labels.items()})
-    return _encoders[key]
+    """A fast encoder of the vocabulary, whose ids follow the order of its merges.
+
+    Each task makes its own: workers live on after a task, and would keep it through all later jobs.
+    """
+    labels, special = token_labels(vocabulary)
+    return tiktoken.Encoding("documents", pat_str=WORDS, special_tokens=special,
+                             mergeable_ranks={label: i for i, label in labels.items()})
 
 
 def _pieces(vocabulary, size: int):

@@ -6,6 +6,7 @@ whose running sums give the hash of any span in constant time.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 512 << 10
+LIBC = ctypes.CDLL(None)
 
 _rng = np.random.Generator(np.random.PCG64(20240607))
 BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -50,9 +52,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, also what earlier jobs took in this worker."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(LIBC, "malloc_trim"):
+        LIBC.malloc_trim(0)
+
+
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of whole texts of about ``limit`` bytes; null is empty."""
-    pa.default_memory_pool().release_unused()
+    release_memory()
     column = (pc.fill_null(column, "") if column.null_count else column).cast(pa.large_string())
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
