@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm import jaccard_join, packing, perplexity, repeated_text, secret_scan
-from wattline.llm.frames import join_by_size, read_table
+from wattline.llm.frames import join_by_size, read_table, small_batches
 from wattline.session import shared_dir
 
 
@@ -65,8 +65,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; returns the packing."""
     docs, folder = read_table(spark, sf_dir, "documents"), f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with small_batches(spark):
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{folder}/{number}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
