@@ -101,8 +101,8 @@ def seasonal_average(grid: DataFrame, n: int = 5, season_h: int = WEEK_H,
     return seen.withColumn("forecast", F.when(F.size("_seen") >= n, mean)).drop("_seen")
 
 
-def _store_forecasts(spark: SparkSession, base: str, rows: DataFrame,
-                     path: str | None) -> DataFrame:
+def store_forecasts(spark: SparkSession, base: str, rows: DataFrame, path: str | None) -> DataFrame:
+    """Upsert forecasts into the forecast table; a later forecast of the same hour replaces the stored one."""
     out = table_path(spark, "forecasts", path, namespace_of(base))
     rows = rows.withColumn("day", F.to_date("target_ts"))
     written = upsert(spark, rows, out, "day", newest_wins(["sensor_id", "method", "target_ts"]))
@@ -139,7 +139,7 @@ def day_ahead_baseline(spark: SparkSession, base: str, as_of=None,
     """Week-ago forecasts for every power sensor, upserted into the forecast table."""
     series, as_of = power_history(spark, base, as_of)
     rows = day_ahead_forecasts(series, as_of)
-    return _store_forecasts(spark, base, rows, path)
+    return store_forecasts(spark, base, rows, path)
 
 
 def seasonal_mean(spark: SparkSession, base: str, as_of=None, n_weeks: int = 5,
