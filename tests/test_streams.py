@@ -14,10 +14,19 @@ from wattline.operators.rls import rls_step
 from wattline.streaming.common import landing_stream
 from wattline.streaming.forecast import (ERROR_ROWS, STEPS, forecast_model_state, forecast_stream, model_snapshots,
                                          replay_in_order)
+from wattline.streaming.replay import arrival_ranges
 
 T0 = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
 
 
+def test_ranges_of_arrival_follow_rows_not_key_values(spark):
+    keys = [i + 10**15 * (i // 50) for i in range(200)]       # wide gaps between four blocks of keys
+    rows = spark.createDataFrame([(k,) for k in keys], "seq long")
+    parts = [[r.seq for r in rows.where(within).orderBy("seq").collect()] for within in arrival_ranges(rows, "seq", 5)]
+    assert [k for part in parts for k in part] == keys
+    assert [len(part) for part in parts] == [40] * 5
+
+
 def _vectors(spark, n=60, d=12, seed=5):
     rng = np.random.default_rng(seed)
     rows = []

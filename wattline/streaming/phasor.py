@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from wattline.operators.ordered import bucketed_rolling
 from wattline.operators.tables import keep_max, newest_wins, read_if_exists, read_or_empty, upsert, write_batch
@@ -37,11 +38,11 @@ def archive_stream(spark: SparkSession, messages: DataFrame, table: str,
     stored, and adds the rest in folders of its own.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = archive_rows(parse_messages(batch.select(
-            "msg_id", "topic", "payload", "received_at"))).withColumn("day", F.to_date("event_ts"))
+        parsed = parse_messages(batch.select("msg_id", "topic", "payload", "received_at"))
+        rows = archive_rows(parsed).withColumn("day", F.to_date("event_ts"))
         stored = read_if_exists(spark, table)
         if stored is not None:
-            days = [r.day for r in rows.select("day").distinct().collect()]
+            days = [r.day for r in parsed.select(F.to_date("event_ts").alias("day")).distinct().collect()]
             earlier = stored.where((F.col("batch") < batch_id) & F.col("day").isin(days))
             rows = rows.join(earlier.select("node_id", "event_ts"), ["node_id", "event_ts"], "left_anti")
         write_batch(rows, table, batch_id)
@@ -63,7 +64,7 @@ def discover_stream(spark: SparkSession, messages: DataFrame, table: str,
         upsert(spark, seen, table, "bucket", keep_max(["node_id"], [-F.col("first_msg_id")]))
 
     run_batches(messages, handle, checkpoint)
-    return spark.read.parquet(table).select("node_id", "first_seen", "first_msg_id")
+    return read_or_empty(spark, table, StructType.fromDDL("node_id string, first_seen timestamp, first_msg_id long"))
 
 
 def _count_messages(n: int):
@@ -94,7 +95,7 @@ def decimate_stream(spark: SparkSession, messages: DataFrame, table: str, checkp
              .option("path", table).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return read_or_empty(spark, table, StructType.fromDDL(DECIMATED_SCHEMA))
 
 
 def aggregate_stream(spark: SparkSession, messages: DataFrame, table: str, checkpoint: str,
@@ -126,5 +127,5 @@ def aggregate_stream(spark: SparkSession, messages: DataFrame, table: str, check
         upsert(spark, out, table, "day", newest_wins(["msg_id"]))
 
     run_batches(decimated_stream(messages, unit), handle, checkpoint)
-    return read_if_exists(spark, table).select("node_id", "event_ts",
-                                               *[n for n, *_ in AGGREGATE_SPECS])
+    columns = ["node_id string", "event_ts timestamp", *[f"{n} double" for n, *_ in AGGREGATE_SPECS]]
+    return read_or_empty(spark, table, StructType.fromDDL(", ".join(columns)))
