@@ -41,6 +41,13 @@ def test_records_are_read_by_type(spark):
     assert outcomes == {"n": (2, True, 2), "m": (1, False, None)}
 
 
+def test_reply_ids_may_be_any_long(spark):
+    # Made-up records: the larger id came later.
+    rows = [(i, "n", 0, 9, json.dumps([{"node_id": "n", "stamp": 60, "pc": pc}])) for i, pc in ((2**63 - 1, 2.0), (2**62, 1.0))]
+    got = read_payloads(spark.createDataFrame(rows, REPLY), ["pc"]).orderBy("seq").collect()
+    assert [(int(r.seq), r.pc) for r in got] == [(2**62 << 24, 1.0), ((2**63 - 1) << 24, 2.0)]
+
+
 def test_weather_bodies_are_read_by_type(spark):
     hour = {"time": 3600, "humidity": 0.5, "temperature": "12.5", "pressure": None}
     current = {"data": {"current_condition": [{"localObsDateTime": "no clock", "humidity": "50"}],

@@ -9,7 +9,7 @@ WITH bodies AS (
   SELECT reply_id, unnest(range(json_array_length(records)::BIGINT)) AS pos, unnest(json_extract(records, '$[*]')) AS r
   FROM bodies WHERE json_array_length(records) > 0
 ), c AS (
-  SELECT reply_id * 16777216 + pos AS seq, r, json_extract_string(r, '$.node_id') AS node_id,
+  SELECT reply_id::HUGEINT * 16777216 + pos AS seq, r, json_extract_string(r, '$.node_id') AS node_id,
          TRY_CAST(json_extract_string(r, '$.stamp') AS BIGINT) AS stamp
   FROM r WHERE json_type(r) = 'OBJECT' AND json_type(r, '$.node_id') = 'VARCHAR'
            AND json_type(r, '$.stamp') IN ('BIGINT', 'UBIGINT')

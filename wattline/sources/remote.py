@@ -87,12 +87,15 @@ def read_payloads(replies: DataFrame, channels: Sequence[str], order: str = "rep
     ``seq`` follows ``order`` (a whole number per reply), then the record's
     position, so partial records merge as they came in.  A record is an object
     with a text ``node_id`` and a whole ``stamp``; other elements give no row.
-    A channel that is missing or holds no JSON number is null.
+    A channel that is missing or holds no JSON number is null.  ``seq`` is a
+    decimal, which has room for every long ``order``.  Bodies are dealt out
+    before they are parsed, since many of them fit into one small file.
     """
-    records = replies.select(F.col(order).alias("_order"),
+    spread = replies.select(order, "body").repartition(4 * replies.sparkSession.sparkContext.defaultParallelism)
+    records = spread.select(F.col(order).alias("_order"),
                              F.posexplode(payload_records(F.col("body"))).alias("_at", "_record"))
     rows = records.select(
-        (F.col("_order") * RECORDS_PER_REPLY + F.col("_at")).alias("seq"),
+        (F.col("_order").cast("decimal(19,0)") * RECORDS_PER_REPLY + F.col("_at")).alias("seq"),
         typed.text(typed.item(F.col("_record"), "$.node_id")).alias("node_id"),
         typed.integer(typed.item(F.col("_record"), "$.stamp")).alias("stamp"),
         *[typed.number(typed.item(F.col("_record"), f"$.{c}")).alias(c) for c in channels])
