@@ -9,13 +9,14 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wattline.functions.geo import gk_to_wgs84
 from wattline.functions.time import gps_time
-from wattline.operators.ordered import bucketed_rolling, number_rows, value_at_offset
+from wattline.operators.ordered import bucketed_rolling, number_rows, trailing_extreme, value_at_offset
 from wattline.operators.readings import merge_partial_readings
 from wattline.operators.resample import fill_next, fill_previous
 from wattline.operators.rls import predict_then_learn, rls_step
@@ -321,3 +322,14 @@ def test_context_files(spark, tmp_path_factory):
         "sensor_id string, ts timestamp, value double, day date")
     write_dataset(rows.repartition(1), str(base / "m"), "parquet")
     assert spark.read.parquet(str(base / "m")).count() == 12
+
+
+def test_trailing_extremes_equal_a_scan_of_each_window():
+    rng = np.random.default_rng(1)
+    for n in (0, 1, 50, 333):
+        us = np.sort(rng.integers(0, 200, n))
+        values = [None if x < 0.3 else math.inf if x > 0.95 else round(float(x), 2) for x in rng.random(n)]
+        for size, best in ((0, min), (3, max), (40, min), (500, max)):
+            windows = [[v for v, u in zip(values, us) if t - size <= u <= t and v is not None] for t in us]
+            got = trailing_extreme(us, pa.array(values, pa.float64()), size, best is max).to_pylist()
+            assert got == [best(w, default=None) for w in windows]
