@@ -14,6 +14,7 @@ from wattline.operators.rls import rls_step
 from wattline.streaming.common import landing_stream
 from wattline.streaming.forecast import (ERROR_ROWS, STEPS, forecast_model_state, forecast_stream, model_snapshots,
                                          replay_in_order)
+from wattline.streaming.meter import ingest_stream
 from wattline.streaming.replay import arrival_ranges
 
 T0 = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
@@ -27,6 +28,22 @@ def test_ranges_of_arrival_follow_rows_not_key_values(spark):
     assert [len(part) for part in parts] == [40] * 5
 
 
+def test_late_partial_records_update_readings_stored_whole(spark, tmp_path):
+    schema = "seq long, node_id string, stamp long, pc double, v1 double"
+    registry = spark.createDataFrame([("000000001", 46.0, 14.5)], "node_id string, lat double, lng double")
+    catalog = spark.createDataFrame([("total", c, c, "u") for c in ("pc", "v1")],
+                                    "layout string, channel string, phenomenon string, unit string")
+    arrivals = [[(0, "000000001", 60, 0.0, 230.0), (1, "000000001", 120, 5.0, None)],
+                [(2, "000000001", 60, 7.0, 231.0), (3, "000000001", 120, 6.0, 0.0)]]
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/landing")
+        got = ingest_stream(spark, landing_stream(spark, f"{tmp_path}/landing", spark.createDataFrame([], schema).schema, None),
+                            registry, catalog, f"{tmp_path}/states", f"{tmp_path}/checkpoint")
+    assert {(r.ts.minute, r.channel): r.value for r in got.collect()} == {
+        (1, "pc"): 7.0, (1, "v1"): 230.0, (2, "pc"): 5.0, (2, "v1"): 0.0}
+    assert spark.read.parquet(f"{tmp_path}/states").groupBy("batch").count().orderBy("batch").collect() == [(0, 2), (1, 2)]
+
+
 def _vectors(spark, n=60, d=12, seed=5):
     rng = np.random.default_rng(seed)
     rows = []

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.operators.tables import read_or_empty
 from wattline.plans.inputs import registry
 from wattline.session import shared_dir
 from wattline.sources.tables import read_table
@@ -60,11 +61,13 @@ def replay(spark: SparkSession, sf_dir: str, table: str, order: str, run: str,
 
 
 def meter_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The measurement table from readings that arrive in batches."""
+    """The measurement table from readings that arrive in batches, written once all have come."""
     run = _run_dir(spark, "meter_ingest_stream")
     sites, catalog = registry(spark, sf_dir), read_table(spark, sf_dir, "channel_catalog")
-    return replay(spark, sf_dir, "meter_readings", "seq", run, lambda readings: meter_stream.ingest_stream(
-        spark, readings, sites, catalog, f"{run}/measurements", f"{run}/checkpoint"))
+    rows = replay(spark, sf_dir, "meter_readings", "seq", run, lambda readings: meter_stream.ingest_stream(
+        spark, readings, sites, catalog, f"{run}/states", f"{run}/checkpoint"))
+    rows.write.parquet(f"{run}/measurements")
+    return read_or_empty(spark, f"{run}/measurements", rows.schema)
 
 
 def silent_node_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
