@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from tests.llm.test_quality import prose
 from wattline.llm.frames import read_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -50,3 +51,13 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder(spark, str(tmp_path / "none"), [])).count() == 0
+
+
+def test_first_stage_drops_shuffled_and_repeated_words(spark, tmp_path):
+    rng = random.Random(6)
+    good = [prose(rng) for _ in range(80)]
+    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good[:10]]
+    rows = [(i, t, "en", "web") for i, t in enumerate(good)] + [(100 + 2 * i, t, "en", "web") for i, t in enumerate([*shuffled, "the " * 300])]
+    path = folder(spark, str(tmp_path / "corpus"), rows)
+    kept = {r.doc_id for r in corpus_pipeline.keep_good_text(spark, read_table(spark, path, "documents"), path).collect()}
+    assert len(kept & set(range(80))) >= 75 and max(kept) < 100

@@ -53,12 +53,15 @@ def test_sharded_model_equals_a_plain_one(spark, monkeypatch):
         assert got[i].length == len(others[i - 30].encode())
 
 
-def test_shuffled_words_repeated_words_and_foreign_junk_are_rejected(spark):
-    rng = random.Random(6)
+def prose(rng: random.Random, sentences: int = 20) -> str:
     subjects, verbs, objects = ["the old miller", "a young doctor", "our neighbour", "the captain"], ["carried", "sold", "painted"], [
         "two heavy boxes", "the red boat", "a bag of flour", "his best coat"]
-    sentence = lambda: f"{rng.choice(subjects)} {rng.choice(verbs)} {rng.choice(objects)}.".capitalize()
-    good = [" ".join(sentence() for _ in range(20)) for _ in range(80)]
+    return " ".join(f"{rng.choice(subjects)} {rng.choice(verbs)} {rng.choice(objects)}.".capitalize() for _ in range(sentences))
+
+
+def test_shuffled_words_repeated_words_and_foreign_junk_are_rejected(spark):
+    rng = random.Random(6)
+    good = [prose(rng) for _ in range(80)]
     shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good[60:]]
     junk = ["".join(rng.choice("語文字漢書") for _ in range(200)) for _ in range(5)]      # made up
     rows = [(i, t, "en") for i, t in enumerate([*good, *shuffled, *junk, "the " * 300])]
