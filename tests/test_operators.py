@@ -299,6 +299,18 @@ def test_envelopes_keep_every_measurement(spark, sf001):
     assert len(seen) == len(set(seen)) == meter_rows(spark, sf001).count()
 
 
+def test_packets_are_formed_before_readings_are_split(spark, sf001, capsys):
+    from wattline.plans import meter
+    from wattline.plans.inputs import registry
+    from wattline.sources.tables import read_table
+
+    rows = meter.packet_rows(read_table(spark, sf001, "meter_readings"), registry(spark, sf001),
+                             read_table(spark, sf001, "channel_catalog"), 25)
+    rows.groupBy("node_id", "packet_no").agg(F.first("unit")).explain("formatted")
+    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert shuffles and not any("unit#" in part for part in shuffles)
+
+
 def test_context_files(spark, tmp_path_factory):
     from wattline.sources.files import (read_calendar_csv, read_holiday_list, read_site_export,
                                         read_site_registry_json, write_dataset)

@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattline.operators.catalog import channels_of
 from wattline.operators.ordered import number_rows
-from wattline.operators.readings import combine_states
+from wattline.operators.readings import channel_columns, combine_states, merged_value
 from wattline.operators.readings import merge_partial_readings as merge_readings
+from wattline.operators.sites import attach_coordinates
 from wattline.operators.tables import newest_wins, upsert
-from wattline.plans.inputs import MEASUREMENT_COLUMNS, meter_rows, meter_rows_from, registry
+from wattline.plans.inputs import MEASUREMENT_COLUMNS, melt_states, meter_rows, meter_rows_from, reading_states, registry
 from wattline.session import table_path
 from wattline.sources.remote import read_payloads, request_outcomes
 from wattline.sources.tables import namespace_of, read_table
@@ -244,20 +246,37 @@ def common_span(spark: SparkSession, base: str) -> DataFrame:
                         F.max("first_ts").over(w).alias("common_start"))
 
 
+def packet_rows(readings: DataFrame, sites: DataFrame, catalog: DataFrame, size: int) -> DataFrame:
+    """Measurement rows of wide readings with the ``packet_no`` of their node's packet.
+
+    Whole merged readings are numbered and sent to their packet; only there
+    are they split into channels, with their names and units, so that none
+    of this text is shuffled.
+    """
+    channels = channel_columns(readings)
+    known = [r.channel for r in channels_of(catalog, "total").collect()]
+    merged = reading_states(readings, channels).select("node_id", "stamp", *[merged_value(c) for c in channels])
+    measured = F.coalesce(F.lit(None), *[F.col(c) for c in channels if c in known]).isNotNull()
+    numbered = number_rows(attach_coordinates(merged.where(measured), sites), "node_id", ["stamp"], F.floor(F.col("stamp") / 86400))
+    packets = (numbered.withColumn("packet_no", F.floor(F.col("pos") / size).cast("long")).drop("pos")
+               .repartition("node_id", "packet_no"))
+    states = packets.select("node_id", "stamp", "lat", "lng", "packet_no", *[
+        state for c in channels for state in (F.lit(None).cast("long").alias(f"{c}__seq"), F.col(c).alias(f"{c}__val"),
+                                              F.lit(False).alias(f"{c}__zero"))])
+    return melt_states(states, catalog, "total", channels, carried=["packet_no"])
+
+
 def pack_envelopes(spark: SparkSession, base: str, size: int = 25,
                    path: str | None = None) -> DataFrame:
     """Nest measurements under their node in packets of at most ``size`` readings
     and write one envelope per packet.
 
-    Packets are numbered from a dense rank of the node's distinct times, so a
+    Packets are numbered from the order of the node's readings, so a
     reading never straddles two packets; the nesting is one aggregation keyed
     by (node, packet), which splits a busy node over many keys.
     """
-    rows = meter_rows(spark, base)
-    stamps = rows.select("node_id", "ts").distinct()
-    numbered = (number_rows(stamps, "node_id", ["ts"], F.to_date("ts"))
-                .select("node_id", "ts", F.floor(F.col("pos") / size).cast("long").alias("packet_no")))
-    packed = rows.join(numbered, ["node_id", "ts"])
+    packed = packet_rows(read_table(spark, base, "meter_readings"), registry(spark, base),
+                         read_table(spark, base, "channel_catalog"), size)
     measurement = F.struct(
         F.col("ts").alias("_ts"), F.col("sensor_id").alias("sensorid"),
         F.col("value"),
