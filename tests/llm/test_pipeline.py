@@ -56,7 +56,7 @@ def test_no_documents(spark, tmp_path):
 def test_first_stage_drops_shuffled_and_repeated_words(spark, tmp_path):
     rng = random.Random(6)
     good = [prose(rng) for _ in range(80)]
-    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good[:10]]
+    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good[:10]]      # made up
     rows = [(i, t, "en", "web") for i, t in enumerate(good)] + [(100 + 2 * i, t, "en", "web") for i, t in enumerate([*shuffled, "the " * 300])]
     path = folder(spark, str(tmp_path / "corpus"), rows)
     kept = {r.doc_id for r in corpus_pipeline.keep_good_text(spark, read_table(spark, path, "documents"), path).collect()}

@@ -62,7 +62,7 @@ def prose(rng: random.Random, sentences: int = 20) -> str:
 def test_shuffled_words_repeated_words_and_foreign_junk_are_rejected(spark):
     rng = random.Random(6)
     good = [prose(rng) for _ in range(80)]
-    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good[60:]]
+    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good[60:]]      # made up
     junk = ["".join(rng.choice("語文字漢書") for _ in range(200)) for _ in range(5)]      # made up
     rows = [(i, t, "en") for i, t in enumerate([*good, *shuffled, *junk, "the " * 300])]
     labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
