@@ -14,15 +14,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import jaccard_join, packing, perplexity, repeated_text, secret_scan
+from wattline.llm import jaccard_join, packing, perplexity, quality, repeated_text, secret_scan
 from wattline.llm.frames import join_by_size, read_table, small_batches
 from wattline.session import shared_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    judged = perplexity.judge_quality(docs, read_table(spark, sf_dir, "labels"))
-    rejected = judged.where("not keep").select("doc_id").distinct().checkpoint()
+    """Documents that the quality classifier accepts and whose perplexity is that of good text."""
+    labels = read_table(spark, sf_dir, "labels")
+    judged = [perplexity.judge_quality(docs, labels), quality.classify(docs, labels)]
+    odd, bad = (j.where("not keep").select("doc_id") for j in judged)
+    rejected = odd.union(bad).distinct().checkpoint()
     return join_by_size(docs, rejected, "doc_id", "left_anti")
 
 

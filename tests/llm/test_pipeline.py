@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import corpus_pipeline
 from tests.llm.test_quality import prose
@@ -11,10 +12,10 @@ from wattline.llm.frames import read_table
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def folder(spark, path: str, rows: list[tuple]) -> str:
+def folder(spark, path: str, rows: list[tuple], bad=()) -> str:
     texts = [(i, t, lang, source, None if t is None else len(t)) for i, t, lang, source in rows]
     spark.createDataFrame(texts, DOCUMENTS).write.parquet(f"{path}/documents.parquet")
-    labels = [(i, 1, 0) for i, t, *_ in rows if t and i is not None and i % 2]
+    labels = [(i, int(i not in bad), 0) for i, t, *_ in rows if t and i is not None and i % 2]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     return path
 
@@ -61,3 +62,13 @@ def test_first_stage_drops_shuffled_and_repeated_words(spark, tmp_path):
     path = folder(spark, str(tmp_path / "corpus"), rows)
     kept = {r.doc_id for r in corpus_pipeline.keep_good_text(spark, read_table(spark, path, "documents"), path).collect()}
     assert len(kept & set(range(80))) >= 75 and max(kept) < 100
+
+
+def test_first_stage_learns_from_good_and_bad_labels(spark, tmp_path):
+    rng = random.Random(7)
+    good = [prose(rng) for _ in range(80)]
+    bad = [re.sub("(^|(?<=[.] ))(The old miller|A young doctor|Our neighbour)", "The captain", prose(rng)) for _ in range(40)]
+    rows = [(i, t, "en", "web") for i, t in enumerate([*good, *bad, None, " "])]      # made up: the bad ones' phrases are usual in good text
+    path = folder(spark, str(tmp_path / "corpus"), rows, bad=range(80, 120))
+    kept = {r.doc_id for r in corpus_pipeline.keep_good_text(spark, read_table(spark, path, "documents"), path).collect()}
+    assert len(kept & set(range(80))) >= 75 and not kept & set(range(80, 120)) and {120, 121} <= kept
