@@ -1,4 +1,4 @@
-"""Quality classifier: perplexity under an n-gram model of trusted text, judged within each language.
+"""Quality filter: perplexity under an n-gram model of trusted text, judged within each language.
 
 The model is an interpolated modified Kneser-Ney model of bytes, five long, counted over all trusted
 documents.  Its tables grow with the corpus and lie in shards.  All that an n-gram may back off to, down
@@ -28,6 +28,7 @@ MARGIN = 0.25                # the limits lie this share of the quantiles' dista
 PRIOR_BYTES = 100            # short texts count as if so many average bytes were added
 LOG_STEP = 0.06              # costs, -log p, are passed on in such steps, up to 15.3
 GROUP_BYTES = 4 << 20
+COUNT_BYTES = 512 << 10      # of text counted at once; n-grams that repeat in it make one row
 SHARD_BYTES = 64 << 20       # of text for each shard
 MODEL = -1                   # stands for the group in rows that hold a shard's counts
 
@@ -59,7 +60,7 @@ def _unpack(packed: pa.Scalar) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, data, offsets in chunks(batch["text"]):
+        for _, data, offsets in chunks(batch["text"], COUNT_BYTES):
             codes = np.sort(_codes(data, offsets))
             first = np.flatnonzero(np.diff(codes, prepend=-1))
             yield pa.RecordBatch.from_arrays([pa.array(codes[first]), pa.array(np.diff(np.append(first, len(codes))))], ["code", "n"])
@@ -170,7 +171,7 @@ def _answer(pairs: np.ndarray, discounts: np.ndarray):
 def _different(texts: pa.ChunkedArray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """(shard, n-grams) of all different n-grams in the texts, ascending."""
     found = np.zeros(0, np.int64)
-    for _, data, offsets in chunks(texts):
+    for _, data, offsets in chunks(texts, COUNT_BYTES):
         codes = np.sort(np.concatenate([found, np.unique(_codes(data, offsets), sorted=False)]))
         found = codes[np.flatnonzero(np.diff(codes, prepend=-1))]
     home = _shard(found, shards)
@@ -197,7 +198,7 @@ def _score(shards: int):
             place = pd.Index(np.concatenate([codes for _, codes in asked]))
             cost = np.concatenate([costs[i] for i, _ in asked], 1)
             trusted = rows["trusted"].to_numpy().astype(np.int64)
-        for row, data, offsets in chunks(rows["text"]):
+        for row, data, offsets in chunks(rows["text"], COUNT_BYTES):
             size = np.diff(offsets)
             steps = cost[np.repeat(trusted[row:row + len(size)], size), place.get_indexer(_codes(data, offsets))] if len(data) else []
             sums = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])

@@ -1,4 +1,4 @@
-"""Hashing of whole texts in vectorised steps, a few megabytes at a time.
+"""Hashing of whole texts in vectorised steps, a little at a time.
 
 Texts arrive as Arrow string columns.  Their bytes are hashed with a polynomial
 whose running sums give the hash of any span in constant time.
@@ -13,8 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 512 << 10
+CHUNK_BYTES = 128 << 10      # hashing takes some hundred times as much memory for a moment
 LIBC = ctypes.CDLL(None)
+if hasattr(LIBC, "mallopt"):        # arrays of a chunk come from the heap, which else goes back to the system and is taken anew each time
+    LIBC.mallopt(-3, 16 << 20)      # M_MMAP_THRESHOLD
+    LIBC.mallopt(-1, 32 << 20)      # M_TRIM_THRESHOLD
 
 _rng = np.random.Generator(np.random.PCG64(20240607))
 BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
